@@ -56,7 +56,7 @@ def like_to_regex(pattern) -> Column:
 
 def like_match(text, pattern) -> Column:
     """`text LIKE pattern` with no escape character, for a per-row pattern."""
-    return _col(text).rlike(like_to_regex(pattern))
+    return F.regexp_like(_col(text), like_to_regex(pattern))
 
 
 def literal_grams(pattern, q: int) -> Column:

@@ -17,10 +17,10 @@ The previous-row lookup and the running total use the chunked helpers of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.ordered import DEFAULT_SPAN, with_previous, with_running_sums
+from meterloom.operators.ordered import DEFAULT_SPAN, with_running_sums
 from meterloom.tables import STATISTICS_COLUMNS
 
 # Stored columns carried through the timeline unchanged so the merge needs no join back.
@@ -55,23 +55,47 @@ def timeline_rows(imported: DataFrame, statistics: DataFrame, settings: DataFram
 def repair_timeline(rows: DataFrame, span: float = DEFAULT_SPAN) -> DataFrame:
     """Deltas, baseline flag, repairs and rebuilt running total for timeline rows.
 
+    Two chunked passes over the rows (see `meterloom.operators.ordered`):
+
+    - pass 1 aggregates per (sensor, chunk) the last row and the earliest row without a stored
+      sum; a window over that summary carries the previous chunk's last row and the sensor's
+      baseline time into every chunk, and a window per (sensor, chunk) finds each row's
+      predecessor;
+    - pass 2 turns the repaired changes into running totals, and counts inserted rows in the
+      same sweep so new row ids need no extra pass.
+
     Keeps every input row and adds: raw_diff, is_baseline, diff_seam (after the seam rule),
     diff_reset (after the new-meter rule), diff (final, null on the baseline row), flags
-    is_seam / is_reset / is_zero_negative / is_zero_large, and new_sum.
+    is_seam / is_reset / is_zero_negative / is_zero_large, new_sum and insert_rank (1-based
+    position among the sensor's inserted rows).
     """
-    d = with_previous(rows, ["sensor_id"], "ts", ["value", "old_sum"], span=span)
-    prev_value = F.when(F.col("has_prev"), F.col("prev_value")).otherwise(F.lit(0.0))
-    prev_sum = F.when(F.col("has_prev"), F.col("prev_old_sum")).otherwise(F.lit(0.0))
+    chunk = F.floor(F.col("ts") / F.lit(span)).cast("long").alias("_chunk")
+    d = rows.withColumn("_chunk", chunk)
+    summary = d.groupBy("sensor_id", "_chunk").agg(
+        F.max_by(F.struct("value", "old_sum"), F.col("ts")).alias("_last"),
+        F.min(F.when(F.col("old_sum").isNull(), F.col("ts"))).alias("_first_null"))
+    by_chunk = Window.partitionBy("sensor_id").orderBy("_chunk")
+    whole = Window.partitionBy("sensor_id")
+    carry = summary.select("sensor_id", "_chunk", F.lag("_last").over(by_chunk).alias("_carry"),
+                           F.min("_first_null").over(whole).alias("_baseline_ts"))
+    d = d.join(carry, ["sensor_id", "_chunk"], "inner")
+    w = Window.partitionBy("sensor_id", "_chunk").orderBy("ts")
+    first = F.row_number().over(w) == 1
+    has_prev = F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True))
+    prev_value = F.when(first, F.col("_carry.value")).otherwise(F.lag("value").over(w))
+    prev_sum = F.when(first, F.col("_carry.old_sum")).otherwise(F.lag("old_sum").over(w))
+    prev_value = F.when(has_prev, prev_value).otherwise(F.lit(0.0))
+    prev_sum = F.when(has_prev, prev_sum).otherwise(F.lit(0.0))
     raw = F.when(F.col("old_sum").isNull(), F.round(F.col("value") - prev_value, 3)).otherwise(
         F.col("old_sum") - prev_sum)
-    baseline = (d.where(F.col("old_sum").isNull()).groupBy("sensor_id")
-                .agg(F.min("ts").alias("_baseline_ts")))
-    d = d.withColumn("raw_diff", raw).join(baseline, "sensor_id", "left")
-    d = d.withColumn("is_baseline", F.coalesce(F.col("ts") == F.col("_baseline_ts"),
-                                               F.lit(False)))
+    d = d.withColumns({
+        "raw_diff": raw,
+        "is_baseline": F.coalesce(F.col("ts") == F.col("_baseline_ts"), F.lit(False)),
+    })
     seam = F.col("raw_diff").isNull()
-    diff_seam = F.when(seam, F.round(F.col("old_sum"), 3)).otherwise(F.col("raw_diff"))
-    d = d.withColumns({"is_seam": seam, "diff_seam": diff_seam})
+    d = d.withColumns({"is_seam": seam,
+                       "diff_seam": F.when(seam, F.round(F.col("old_sum"), 3))
+                       .otherwise(F.col("raw_diff"))})
     reset = F.coalesce((F.col("diff_seam") < 0) & (F.col("value") < F.col("cutoff_new_meter")),
                        F.lit(False))
     d = d.withColumns({"is_reset": reset,
@@ -84,11 +108,13 @@ def repair_timeline(rows: DataFrame, span: float = DEFAULT_SPAN) -> DataFrame:
         "is_zero_negative": neg,
         "is_zero_large": large,
         "diff": F.when(F.col("is_baseline"), F.lit(None).cast("double")).otherwise(final),
-    })
-    d = with_running_sums(d, ["sensor_id"], "ts", {"_run": "diff"}, span=span)
-    new_sum = F.round(F.col("_run"), 3).cast("double")
-    return d.withColumn("new_sum", F.when(F.col("is_baseline"), F.lit(None)).otherwise(new_sum)) \
-        .drop("_run", "_baseline_ts", "prev_value", "prev_old_sum", "has_prev")
+        "_inserted": F.when(~F.col("is_stored") & ~F.col("is_baseline"), F.lit(1)),
+    }).drop("_carry", "_baseline_ts")
+    d = with_running_sums(d.drop("_chunk"), ["sensor_id"], "ts", {"_run": "diff"}, span=span,
+                          counts={"insert_rank": "_inserted"})
+    new_sum = F.when(F.col("is_baseline"), F.lit(None).cast("double")).otherwise(
+        F.round(F.col("_run"), 3).cast("double"))
+    return d.withColumn("new_sum", new_sum).drop("_run", "_inserted")
 
 
 def rebuild_timeline(repaired: DataFrame) -> DataFrame:
@@ -133,19 +159,14 @@ def merge_statistics(statistics: DataFrame, settings: DataFrame, repaired: DataF
 
 
 def _rank_inserted(inserted: DataFrame, first_new_id, span: float) -> DataFrame:
-    from pyspark.sql import Window
-
     per_sensor = inserted.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
     # One row per sensor: a global prefix sum over this small table orders sensors by id.
-    offsets = per_sensor.select(
-        "sensor_id",
-        F.coalesce(F.sum("_n").over(Window.orderBy("sensor_id").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    d = with_running_sums(inserted.withColumn("_one", F.lit(1)), ["sensor_id"], "ts", {},
-                          span=span, counts={"_rank": "_one"})
-    d = d.join(offsets, "sensor_id", "inner")
-    new_id = first_new_id + F.col("_offset") + F.col("_rank") - 1
-    return d.withColumn("_new_id", new_id.cast("long")).drop("_one", "_rank", "_offset")
+    before = Window.orderBy("sensor_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_sensor.select("sensor_id",
+                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    d = inserted.join(offsets, "sensor_id", "inner")
+    new_id = first_new_id + F.col("_offset") + F.col("insert_rank") - 1
+    return d.withColumn("_new_id", new_id.cast("long")).drop("_offset")
 
 
 def short_term_offsets(repaired: DataFrame, short_term: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from meterloom.operators import readings as R
 from meterloom.operators import timeline as T
 from meterloom.operators.ordered import DEFAULT_SPAN
-from meterloom.tables import STATISTICS_COLUMNS, read_statistics, read_table
+from meterloom.session import checkpoint_root
+from meterloom.tables import read_statistics, read_table
 
 # The older single-household import applied one divisor and one pair of cutoffs to every
 # sensor: readings in Wh or L, cutoffs 25 and 1000 in kWh or m³.
@@ -23,21 +24,48 @@ LEGACY_SETTINGS = {"correction": 1000.0, "cutoff_new_meter": 25.0, "cutoff_inval
 
 @dataclass(frozen=True)
 class ImportOptions:
+    """as_of: end of time for coarse readings of sensors without fine ones; span: chunk length
+    of the ordered passes in seconds; legacy: the older import's fixed settings."""
+
     as_of: int = R.DEFAULT_AS_OF
     span: float = DEFAULT_SPAN
     legacy: bool = False
 
 
-@dataclass
 class ImportPlan:
-    """All lazy intermediate frames of one import, sharing one lineage."""
-    sensors: DataFrame
-    settings: DataFrame
-    normalized: DataFrame
-    stitched: DataFrame
-    imported: DataFrame
-    statistics: DataFrame
-    repaired: DataFrame
+    """The lazy frames of one import, sharing one lineage.
+
+    The repaired timeline feeds the merge, the short-term shift and every report, so it is
+    checkpointed once (to the session's checkpoint folder) the first time it is needed; its
+    input rows are checkpointed too, because the chunked passes read them more than once.
+    """
+
+    def __init__(self, meter_readings: DataFrame, sensor_config: DataFrame,
+                 statistics: DataFrame, options: ImportOptions = ImportOptions(),
+                 materialize: bool = True):
+        self.options = options
+        self.materialize = materialize
+        self.sensors = R.configured_sensors(sensor_config,
+                                            LEGACY_SETTINGS if options.legacy else None)
+        self.settings = R.sensor_settings(self.sensors)
+        self.normalized = R.normalize_readings(meter_readings, self.sensors)
+        self.stitched = R.stitch_resolutions(self.normalized, options.as_of)
+        self.statistics = statistics
+        self.imported = R.trim_overlap(self.stitched, statistics)
+        self._repaired = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    @property
+    def repaired(self) -> DataFrame:
+        if self._repaired is None:
+            rows = self._keep(T.timeline_rows(self.imported, self.statistics, self.settings))
+            self._repaired = self._keep(T.repair_timeline(rows, span=self.options.span))
+        return self._repaired
 
     @property
     def timeline(self) -> DataFrame:
@@ -45,21 +73,15 @@ class ImportPlan:
 
 
 def plan_import(meter_readings: DataFrame, sensor_config: DataFrame, statistics: DataFrame,
-                options: ImportOptions = ImportOptions()) -> ImportPlan:
-    sensors = R.configured_sensors(sensor_config, LEGACY_SETTINGS if options.legacy else None)
-    settings = R.sensor_settings(sensors)
-    normalized = R.normalize_readings(meter_readings, sensors)
-    stitched = R.stitch_resolutions(normalized, options.as_of)
-    imported = R.trim_overlap(stitched, statistics)
-    rows = T.timeline_rows(imported, statistics, settings)
-    repaired = T.repair_timeline(rows, span=options.span)
-    return ImportPlan(sensors, settings, normalized, stitched, imported, statistics, repaired)
-
-
-def load_plan(spark: SparkSession, folder: str, options: ImportOptions = ImportOptions()) -> ImportPlan:
+                options: ImportOptions = ImportOptions(), materialize: bool = True) -> ImportPlan:
+    return ImportPlan(meter_readings, sensor_config, statistics, options, materialize)
+
+
+def load_plan(spark: SparkSession, folder: str, options: ImportOptions = ImportOptions(),
+              materialize: bool = True) -> ImportPlan:
     return plan_import(read_table(spark, folder, "meter_readings"),
                        read_table(spark, folder, "sensor_config"),
-                       read_statistics(spark, folder, "long_term_stats"), options)
+                       read_statistics(spark, folder, "long_term_stats"), options, materialize)
 
 
 def next_id(statistics: DataFrame):

@@ -11,7 +11,7 @@ row to its outputs in one pass, and accumulate interval amounts into registers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.canonical import base_name
 from meterloom.functions.numbers import parse_number
 from meterloom.functions.text import regex_filter, split_delimited
-from meterloom.functions.times import in_epoch_range, is_missing_time, parse_epoch_seconds
+from meterloom.functions.times import (combine_date_time, in_epoch_range, is_missing_time,
+                                      parse_epoch_seconds)
 from meterloom.operators.ordered import DEFAULT_SPAN, with_running_sums
 from meterloom.sources.profiles import ARCHIVE_MEMBERS, PROFILES, Profile
 
@@ -165,21 +166,35 @@ def _cell(name: str) -> F.Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def bind_columns(rows: DataFrame, profile: Profile) -> DataFrame:
-    """Add one column per provider column the profile reads, named as in the export, and
-    `_present`: the value columns the file's header actually has."""
-    names = profile.columns()
+def bind_columns(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """Add one column per provider column the profiles read, named as in the export, plus
+    `_time_text` (the row's profile's time column) and `_present` (the value columns its
+    file's header actually has). Lookups are by header name, so one pass serves every
+    profile of a layout."""
+    names = list(dict.fromkeys(n for p in profiles for n in p.columns()))
     cols = {n: _cell(n) for n in names}
-    present = F.filter(F.array(*[F.lit(o.column) for o in profile.outputs]),
-                       lambda c: F.array_contains(F.col("header"), c))
-    return rows.withColumns({**cols, "_present": F.coalesce(present, F.array())})
-
-
-def parse_times(rows: DataFrame, profile: Profile) -> DataFrame:
+    time_text = F.lit(None).cast("string")
+    present = F.array().cast("array<string>")
+    for p in profiles:
+        mine = F.col("profile") == p.source_profile
+        text = (combine_date_time(_cell(p.date_column), _cell(p.time_column)) if p.date_column
+                else _cell(p.time_column))
+        time_text = F.when(mine, text).otherwise(time_text)
+        have = F.filter(F.array(*[F.lit(o.column) for o in p.outputs]),
+                        lambda c: F.array_contains(F.col("header"), c))
+        present = F.when(mine, F.coalesce(have, F.array().cast("array<string>"))).otherwise(
+            present)
+    return rows.withColumns({**cols, "_time_text": time_text, "_present": present})
+
+
+def parse_times(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     """Add `_time_missing`, `_ts` (UTC epoch seconds) and `_time_bad` (text that does not parse)."""
-    text = F.col(profile.time_column)
+    text = F.col("_time_text")
     missing = is_missing_time(text)
-    ts = parse_epoch_seconds(text, profile.time_format)
+    ts = F.lit(None).cast("long")
+    for fmt in sorted({p.time_format for p in profiles}):
+        users = sorted({p.source_profile for p in profiles if p.time_format == fmt})
+        ts = F.when(F.col("profile").isin(*users), parse_epoch_seconds(text, fmt)).otherwise(ts)
     return rows.withColumns({"_time_missing": missing, "_ts": F.when(~missing, ts)}).withColumn(
         "_time_bad", ~F.col("_time_missing") & F.col("_ts").isNull())
 
@@ -201,21 +216,32 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return kept.join(bad_files, list(FILE_KEYS), "left_anti")
 
 
-def route_outputs(rows: DataFrame, profile: Profile) -> DataFrame:
-    """One row per data row and output it feeds, in a single pass (no scan per output)."""
-    entries = []
-    for o in profile.outputs:
-        keep = F.array_contains(F.col("_present"), F.lit(o.column))
-        for f in o.filters:
-            keep = keep & regex_filter(F.col(f.column), f.pattern, f.equal)
-        value = parse_number(F.col(o.column), profile.decimal, profile.thousands)
-        entries.append(F.struct(F.lit(o.channel).alias("channel"),
-                                F.lit(o.resolution).alias("resolution"),
-                                value.alias("value"), keep.alias("keep"),
-                                F.lit(o.accumulate).alias("accumulate")))
-    d = rows.select("profile", "source_id", "file_name", "_member", "row_no", "_ts",
-                    F.inline(F.array(*entries)))
-    return d.where(F.col("keep")).drop("keep")
+def route_outputs(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """One row per data row and output it feeds, in a single pass (no scan per output).
+
+    Each row builds only its own profile's output entries (a CASE on the profile), so the
+    per-row work does not grow with the number of profiles handled together.
+    """
+    per_profile = None
+    for p in profiles:
+        entries = []
+        for o in p.outputs:
+            keep = F.array_contains(F.col("_present"), F.lit(o.column))
+            for f in o.filters:
+                keep = keep & regex_filter(F.col(f.column), f.pattern, f.equal)
+            value = parse_number(F.col(o.column), p.decimal, p.thousands)
+            entries.append(F.struct(F.lit(p.name).alias("_out_profile"),
+                                    F.lit(o.channel).alias("channel"),
+                                    F.lit(o.resolution).alias("resolution"),
+                                    value.alias("value"),
+                                    F.coalesce(keep, F.lit(False)).alias("keep"),
+                                    F.lit(o.accumulate).alias("accumulate")))
+        mine = F.col("profile") == p.source_profile
+        arr = F.array(*entries)
+        per_profile = F.when(mine, arr) if per_profile is None else per_profile.when(mine, arr)
+    d = rows.select("source_id", "file_name", "_member", "row_no", "_ts",
+                    F.inline(per_profile))
+    return d.where(F.col("keep")).drop("keep").withColumnRenamed("_out_profile", "profile")
 
 
 def accumulate(routed: DataFrame, span: float = DEFAULT_SPAN) -> DataFrame:
@@ -231,23 +257,28 @@ def accumulate(routed: DataFrame, span: float = DEFAULT_SPAN) -> DataFrame:
         "_total", "_amount")
 
 
-def prepare_rows(rows: DataFrame, profile: Profile,
+def prepare_rows(rows: DataFrame, profiles: Sequence[Profile] | Profile,
                  hook: Callable[[DataFrame], DataFrame] | None = None,
                  span: float = DEFAULT_SPAN) -> DataFrame:
-    """Canonical readings (profile, source_id, channel, resolution, ts, value) of one profile."""
-    d = parse_times(bind_columns(rows.where(F.col("profile") == profile.source_profile),
-                                 profile), profile)
+    """Canonical readings (profile, source_id, channel, resolution, ts, value) of the given
+    profiles, which share one layout; all of them are handled in the same pass."""
+    if isinstance(profiles, Profile):
+        profiles = [profiles]
+    sources = sorted({p.source_profile for p in profiles})
+    d = parse_times(bind_columns(rows.where(F.col("profile").isin(*sources)), profiles),
+                    profiles)
     d = usable_rows(d)
-    if profile.derive is not None:
-        d = d.transform(profile.derive)
+    for p in profiles:
+        if p.derive is not None:
+            d = d.transform(p.derive)
     if hook is not None:
         d = d.transform(hook)
-    routed = route_outputs(d, profile)
-    if any(o.accumulate for o in profile.outputs):
+    routed = route_outputs(d, profiles)
+    if any(o.accumulate for p in profiles for o in p.outputs):
         acc = accumulate(routed.where(F.col("accumulate")), span)
         routed = routed.where(~F.col("accumulate")).unionByName(acc)
-    return routed.select(F.lit(profile.name).alias("profile"), "source_id", "channel",
-                         "resolution", F.col("_ts").alias("ts"), "value")
+    return routed.select("profile", "source_id", "channel", "resolution",
+                         F.col("_ts").alias("ts"), "value")
 
 
 def skipped_outputs(rows: DataFrame, profile: Profile) -> DataFrame:

@@ -35,17 +35,9 @@ class ExportTables:
                          ["profile", "source_id", "file_name"], "left_anti")
 
     def rows_for(self, profile: Profile) -> DataFrame:
-        if profile.layout == "text":
-            rows = X.text_tables(self.export_lines.where(
-                F.col("profile") == profile.source_profile))
-        elif profile.layout == "workbook":
-            rows = X.workbook_tables(self.workbook_rows.where(
-                F.col("profile") == profile.source_profile))
-        elif profile.layout == "solar":
-            rows = X.solar_tables(self.solar_payloads)
-        else:
+        if profile.layout == "archive":
             raise ValueError(f"profile {profile.name} has no tabular rows")
-        return self._drop_rejected(rows)
+        return self._rows_of_layout(profile.layout, [profile.source_profile])
 
     def prepare(self, name: str, hook: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         profile = PROFILES[name]
@@ -56,13 +48,35 @@ class ExportTables:
             return X.prepare_archive(lines)
         return X.prepare_rows(self.rows_for(profile), profile, hook=hook)
 
-    def prepare_all(self) -> DataFrame:
+    def prepare_many(self, names) -> DataFrame:
+        """Several profiles at once: one pass per layout, not one per profile."""
         out = None
-        for name in PREPARE_ALL:
-            part = self.prepare(name)
-            out = part if out is None else out.unionByName(part)
+        for layout in ("text", "workbook", "solar", "archive"):
+            group = [PROFILES[n] for n in names if PROFILES[n].layout == layout]
+            if not group:
+                continue
+            if layout == "archive":
+                parts = [self.prepare(group[0].name)]
+            else:
+                # One pipeline per profile: handling a whole layout in one projection
+                # generates a whole-stage method too large for the Java compiler.
+                parts = [X.prepare_rows(self.rows_for(p), [p]) for p in group]
+            for part in parts:
+                out = part if out is None else out.unionByName(part)
         return out
 
+    def prepare_all(self) -> DataFrame:
+        return self.prepare_many(PREPARE_ALL)
+
+    def _rows_of_layout(self, layout: str, sources) -> DataFrame:
+        if layout == "text":
+            rows = X.text_tables(self.export_lines.where(F.col("profile").isin(*sources)))
+        elif layout == "workbook":
+            rows = X.workbook_tables(self.workbook_rows.where(F.col("profile").isin(*sources)))
+        else:
+            rows = X.solar_tables(self.solar_payloads)
+        return self._drop_rejected(rows)
+
     def skipped_outputs(self) -> DataFrame:
         out = None
         for name in PREPARE_ALL:
@@ -101,7 +115,7 @@ def _validate_profile(tables: ExportTables, profile: Profile) -> DataFrame:
         src = tables.workbook_rows.where(F.col("profile") == profile.name)
         rows = X.workbook_tables(src)
     files = src.select("profile", "source_id", "file_name").distinct()
-    bound = X.parse_times(X.bind_columns(rows, profile), profile)
+    bound = X.parse_times(X.bind_columns(rows, [profile]), [profile])
     checks = X.file_time_checks(bound).groupBy("profile", "source_id", "file_name").agg(
         *[F.sum(c).alias(c) for c in ("n_data_rows", "n_missing_time", "n_bad_time",
                                       "n_out_of_range")])

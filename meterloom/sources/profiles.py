@@ -54,6 +54,7 @@ class Profile:
     thousands: str | None = None
     sheet: str | None = None
     source: str | None = None        # rows of another profile's exports (same files)
+    date_column: str | None = None   # separate date column, joined to time_column by a space
     derive: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
     @property
@@ -61,7 +62,7 @@ class Profile:
         return self.source or self.name
 
     def columns(self) -> list[str]:
-        names = [self.time_column]
+        names = [self.time_column] + ([self.date_column] if self.date_column else [])
         for o in self.outputs:
             names.append(o.column)
             names.extend(f.column for f in o.filters if f.column not in DERIVED_COLUMNS)
@@ -173,7 +174,15 @@ PROFILE_LIST = [
         time_column="", time_format="epoch", outputs=()),
 ]
 
-PROFILES = {p.name: p for p in PROFILE_LIST}
+# Exports that carry the date and the time of day in two columns; the time text is the two
+# joined by a space before parsing.
+SPLIT_DATE_TIME = Profile(
+    name="nextenergy_split_time", source="nextenergy_split_time", layout="workbook",
+    extension=".xlsx", decimal=",", date_column="Date", time_column="Time",
+    time_format="d-M-yyyy H:mm:ss",
+    outputs=next(p for p in PROFILE_LIST if p.name == "nextenergy").outputs)
+
+PROFILES = {p.name: p for p in PROFILE_LIST + [SPLIT_DATE_TIME]}
 
 # Profiles whose union is the full preparation (the dual-tariff variant is an alternative
 # reading of the enphase files, not an extra provider).

@@ -22,6 +22,8 @@ def stream_ingest_canonical(spark: SparkSession, folder: str) -> DataFrame:
 def stream_prepare_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the export tables as streams and return the canonical series table."""
     target = scratch_path(spark, "stream_prepare")
-    for query in P.start_prepare(spark, folder, target):
+    sources = {t: (folder, f"{t}.parquet") for t in P.TABLES}
+    schemas = {t: read_table(spark, folder, t).schema for t in P.TABLES}
+    for query in P.start_prepare(spark, sources, schemas, target):
         query.awaitTermination()
     return P.read_series(spark, target)

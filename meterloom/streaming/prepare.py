@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from meterloom.plans.prepare import ExportTables
@@ -44,8 +45,8 @@ def _raw(target: str, table: str) -> str:
 
 def _read_raw(spark: SparkSession, target: str, table: str, schema) -> DataFrame:
     try:
-        return spark.read.schema(schema.add("batch_id", "long")).parquet(
-            _raw(target, table)).drop("batch_id")
+        with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+        return spark.read.schema(with_batch).parquet(_raw(target, table)).drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -77,16 +78,21 @@ def _batch_writer(spark: SparkSession, target: str, table: str, schemas: dict):
     return write
 
 
-def start_prepare(spark: SparkSession, folder: str, target: str,
-                  available_now: bool = True) -> list[StreamingQuery]:
-    """One stream per export table of `folder` (Parquet files named <table>.parquet)."""
-    schemas = {t: spark.read.parquet(os.path.join(folder, f"{t}.parquet")).schema
-               for t in TABLES}
+def start_prepare(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
+                  schemas: dict, target: str, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """One stream per export table. `sources` maps each table name to (folder, file glob);
+    `schemas` gives each table's schema (file streams need it up front)."""
     queries = []
     for table in TABLES:
-        stream = (spark.readStream.schema(schemas[table])
-                  .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
-        writer = (stream.writeStream.foreachBatch(_batch_writer(spark, target, table, schemas))
+        folder, pattern = sources[table]
+        reader = spark.readStream.schema(schemas[table])
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        writer = (reader.parquet(folder).writeStream
+                  .foreachBatch(_batch_writer(spark, target, table, schemas))
                   .option("checkpointLocation", os.path.join(target, "_checkpoint", table)))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime="1 minute")

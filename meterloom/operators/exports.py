@@ -36,21 +36,25 @@ def _separator_of(profile_col) -> F.Column:
     return F.col(profile_col).isin(*semicolon)
 
 
-def split_lines(export_lines: DataFrame) -> DataFrame:
+def split_lines(export_lines: DataFrame, footer: bool = True) -> DataFrame:
     """Every line of every text export split into fields, with header and footer flags.
 
     The separator is the profile's; headerless layouts have no header line; for layouts with a
-    footer, the file's last line is flagged (one small per-file aggregate, joined back).
+    footer, the file's last line is flagged (one small per-file aggregate, joined back; skipped
+    with `footer=False` when the lines hold no such layout).
     """
     d = _file_key(export_lines)
     fields = F.when(_separator_of("profile"), split_delimited("line", ";")).otherwise(
         split_delimited("line", ","))
     headerless = [p.name for p in PROFILES.values() if p.layout == "archive"]
     footered = [p.name for p in PROFILES.values() if p.footer_lines > 0]
-    last = d.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("_last_line"))
-    d = d.join(last, list(FILE_KEYS), "inner")
     is_header = (F.col("line_no") == 1) & ~F.col("profile").isin(*headerless)
-    is_footer = F.col("profile").isin(*footered) & (F.col("line_no") == F.col("_last_line"))
+    if footer:
+        last = d.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("_last_line"))
+        d = d.join(last, list(FILE_KEYS), "inner")
+        is_footer = F.col("profile").isin(*footered) & (F.col("line_no") == F.col("_last_line"))
+    else:
+        is_footer = F.lit(False)
     return d.select(
         "line_id", "profile", "source_id", "file_name", "member", "_member",
         F.col("line_no").alias("row_no"), fields.alias("fields"), is_header.alias("is_header"),
@@ -63,9 +67,9 @@ def split_csv_exports(export_lines: DataFrame) -> DataFrame:
     return d.where(~F.col("is_header") & ~F.col("is_footer")).select("line_id", "fields")
 
 
-def text_tables(export_lines: DataFrame) -> DataFrame:
+def text_tables(export_lines: DataFrame, footer: bool = True) -> DataFrame:
     """Data rows of text exports with their file's header fields attached."""
-    d = split_lines(export_lines)
+    d = split_lines(export_lines, footer)
     headers = (d.where(F.col("is_header"))
                .select(*FILE_KEYS, F.col("fields").alias("header")))
     data = d.where(~F.col("is_header") & ~F.col("is_footer"))
@@ -295,7 +299,7 @@ def skipped_outputs(rows: DataFrame, profile: Profile) -> DataFrame:
 
 def archive_rows(export_lines: DataFrame) -> DataFrame:
     """Headerless archive members as data rows: fields (epoch, value) with mapped channel."""
-    d = split_lines(export_lines.where(F.col("profile") == "toon"))
+    d = split_lines(export_lines.where(F.col("profile") == "toon"), footer=False)
     channel, resolution = archive_member_channel(F.col("member"))
     return d.select("profile", "source_id", "file_name", "member", "_member", "row_no", "fields",
                     channel.alias("channel"), resolution.alias("resolution"))

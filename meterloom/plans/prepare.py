@@ -30,21 +30,31 @@ class ExportTables:
                    read_table(spark, folder, "workbook_rows"),
                    read_table(spark, folder, "solar_payloads"))
 
-    def _drop_rejected(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.rejected_names.select("profile", "source_id", "file_name"),
-                         ["profile", "source_id", "file_name"], "left_anti")
+    @staticmethod
+    def _with_extension(rows: DataFrame, profile: Profile) -> DataFrame:
+        """Only files named with the profile's extension; the others are listed in
+        `rejected_names`. A row-level test on the file name, so no join is needed."""
+        return rows.where(F.col("file_name").endswith(profile.extension))
 
     def rows_for(self, profile: Profile) -> DataFrame:
-        if profile.layout == "archive":
+        if profile.layout == "text":
+            lines = self.export_lines.where(F.col("profile") == profile.source_profile)
+            rows = X.text_tables(self._with_extension(lines, profile),
+                                 footer=profile.footer_lines > 0)
+        elif profile.layout == "workbook":
+            rows = X.workbook_tables(self._with_extension(
+                self.workbook_rows.where(F.col("profile") == profile.source_profile), profile))
+        elif profile.layout == "solar":
+            rows = X.solar_tables(self._with_extension(self.solar_payloads, profile))
+        else:
             raise ValueError(f"profile {profile.name} has no tabular rows")
-        return self._rows_of_layout(profile.layout, [profile.source_profile])
+        return rows
 
     def prepare(self, name: str, hook: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         profile = PROFILES[name]
         if profile.layout == "archive":
-            lines = self.export_lines.join(
-                self.rejected_names.select("profile", "source_id", "file_name"),
-                ["profile", "source_id", "file_name"], "left_anti")
+            lines = self._with_extension(
+                self.export_lines.where(F.col("profile") == profile.name), profile)
             return X.prepare_archive(lines)
         return X.prepare_rows(self.rows_for(profile), profile, hook=hook)
 
@@ -68,15 +78,6 @@ class ExportTables:
     def prepare_all(self) -> DataFrame:
         return self.prepare_many(PREPARE_ALL)
 
-    def _rows_of_layout(self, layout: str, sources) -> DataFrame:
-        if layout == "text":
-            rows = X.text_tables(self.export_lines.where(F.col("profile").isin(*sources)))
-        elif layout == "workbook":
-            rows = X.workbook_tables(self.workbook_rows.where(F.col("profile").isin(*sources)))
-        else:
-            rows = X.solar_tables(self.solar_payloads)
-        return self._drop_rejected(rows)
-
     def skipped_outputs(self) -> DataFrame:
         out = None
         for name in PREPARE_ALL:

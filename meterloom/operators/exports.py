@@ -93,13 +93,24 @@ def _sheet_ok(profile_col, sheet_col) -> F.Column:
     return ok
 
 
+def _chosen_sheets(workbook_rows: DataFrame) -> DataFrame:
+    return (workbook_rows.where(_sheet_ok("profile", "sheet"))
+            .withColumn("_header_row", _header_row_of("profile"))
+            .withColumn("member", F.col("sheet"))
+            .withColumn("_member", F.col("sheet")))
+
+
+def workbook_headers(workbook_rows: DataFrame) -> DataFrame:
+    """The header cells of each workbook's chosen sheet."""
+    d = _chosen_sheets(workbook_rows)
+    return (d.where(F.col("row_no") == F.col("_header_row"))
+            .select(*FILE_KEYS, F.col("cells").alias("header")))
+
+
 def workbook_tables(workbook_rows: DataFrame) -> DataFrame:
     """Data rows of each workbook's chosen sheet (after the banner and header rows), with the
     header cells attached."""
-    d = (workbook_rows.where(_sheet_ok("profile", "sheet"))
-         .withColumn("_header_row", _header_row_of("profile"))
-         .withColumn("member", F.col("sheet"))
-         .withColumn("_member", F.col("sheet")))
+    d = _chosen_sheets(workbook_rows)
     headers = (d.where(F.col("row_no") == F.col("_header_row"))
                .select(*FILE_KEYS, F.col("cells").alias("header")))
     data = d.where(F.col("row_no") > F.col("_header_row"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.times import parse_epoch_seconds, utc_day
+from meterloom.functions.times import in_epoch_range, parse_epoch_seconds, utc_day
 from meterloom.operators import exports as X
 from meterloom.sources.profiles import PREPARE_ALL, PROFILES, Profile, add_tariff
 from meterloom.tables import read_table
@@ -109,31 +109,32 @@ class ExportTables:
 
 
 def _validate_profile(tables: ExportTables, profile: Profile) -> DataFrame:
+    keys = ["profile", "source_id", "file_name"]
     if profile.layout == "text":
         src = tables.export_lines.where(F.col("profile") == profile.name)
-        rows = X.text_tables(src)
+        rows = X.text_tables(src, footer=profile.footer_lines > 0)
+        headers = (X.split_lines(src, footer=False).where(F.col("is_header"))
+                   .select(*keys, F.col("fields").alias("header")))
     else:
         src = tables.workbook_rows.where(F.col("profile") == profile.name)
         rows = X.workbook_tables(src)
-    files = src.select("profile", "source_id", "file_name").distinct()
+        headers = X.workbook_headers(src).select(*keys, "header")
+    files = src.select(*keys).distinct()
     bound = X.parse_times(X.bind_columns(rows, [profile]), [profile])
-    checks = X.file_time_checks(bound).groupBy("profile", "source_id", "file_name").agg(
-        *[F.sum(c).alias(c) for c in ("n_data_rows", "n_missing_time", "n_bad_time",
-                                      "n_out_of_range")])
+    counts = ("n_data_rows", "n_missing_time", "n_bad_time", "n_out_of_range")
+    checks = bound.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_data_rows"),
+        F.count(F.when(F.col("_time_missing"), F.lit(1))).alias("n_missing_time"),
+        F.count(F.when(F.col("_time_bad"), F.lit(1))).alias("n_bad_time"),
+        F.count(F.when(F.col("_ts").isNotNull() & ~in_epoch_range("_ts"), F.lit(1)))
+        .alias("n_out_of_range"))
     value_cols = sorted({o.column for o in profile.outputs})
-    headers = (rows.select("profile", "source_id", "file_name", "header")
-               .dropDuplicates(["profile", "source_id", "file_name"]))
     missing = F.array_sort(F.array_except(F.array(*[F.lit(c) for c in value_cols]),
                                           F.coalesce(F.col("header"), F.array())))
-    d = files.join(checks, ["profile", "source_id", "file_name"], "left").join(
-        headers, ["profile", "source_id", "file_name"], "left")
-    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long")
-              for c in ("n_data_rows", "n_missing_time", "n_bad_time", "n_out_of_range")}
-    d = d.withColumns(counts)
+    d = files.join(checks, keys, "left").join(headers, keys, "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts})
     status = F.when(F.col("n_bad_time") > 0, F.lit("rejected")).otherwise(F.lit("ok"))
-    return d.select("profile", "source_id", "file_name", "n_data_rows", "n_missing_time",
-                    "n_bad_time", "n_out_of_range", missing.alias("missing_columns"),
-                    status.alias("status"))
+    return d.select(*keys, *counts, missing.alias("missing_columns"), status.alias("status"))
 
 
 def _profile_query(name: str):

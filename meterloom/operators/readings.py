@@ -158,3 +158,28 @@ def downsample_hourly(normalized: DataFrame) -> DataFrame:
     return (normalized.groupBy("sensor_id", "resolution", hour)
             .agg(F.max_by("value", "ts").alias("value"))
             .select("sensor_id", "resolution", F.col("hour").alias("ts"), "value"))
+
+
+def sort_readings(readings: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Readings grouped by series and in ascending time within each partition.
+
+    Range partitioning on (series, ts) keeps a long series spread over several partitions
+    whose order follows the partition index, so no single task holds a whole series.
+    """
+    keys = list(keys)
+    order = [*keys, "ts"] + (["load_seq"] if "load_seq" in readings.columns else [])
+    return readings.repartitionByRange(*keys, "ts").sortWithinPartitions(*order)
+
+
+def append_providers(*deliveries: DataFrame) -> DataFrame:
+    """Several providers' staged readings for the same series, in delivery order.
+
+    Each delivery's load_seq is shifted above all earlier deliveries' (by a fixed stride), so
+    the later provider wins where periods overlap once `dedup_readings` runs.
+    """
+    stride = 1 << 20
+    out = None
+    for i, d in enumerate(deliveries):
+        shifted = d.withColumn("load_seq", F.col("load_seq") + F.lit(i * stride))
+        out = shifted if out is None else out.unionByName(shifted, allowMissingColumns=True)
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterloom.operators import readings as R
 from meterloom.operators import timeline as T
 from meterloom.operators.ordered import DEFAULT_SPAN
-from meterloom.session import checkpoint_root
+from meterloom.session import scratch_path
 from meterloom.tables import read_statistics, read_table
 
 # The older single-household import applied one divisor and one pair of cutoffs to every
@@ -36,8 +36,10 @@ class ImportPlan:
     """The lazy frames of one import, sharing one lineage.
 
     The repaired timeline feeds the merge, the short-term shift and every report, so it is
-    checkpointed once (to the session's checkpoint folder) the first time it is needed; its
-    input rows are checkpointed too, because the chunked passes read them more than once.
+    written once, the first time it is needed, as a Parquet table in a new folder under the
+    session's checkpoint folder and read back: that cuts the lineage, survives lost executors,
+    and lets later readers prune columns. Its input rows are written the same way, because the
+    chunked passes read them more than once.
     """
 
     def __init__(self, meter_readings: DataFrame, sensor_config: DataFrame,
@@ -57,8 +59,9 @@ class ImportPlan:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        path = scratch_path(df.sparkSession, "import")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @property
     def repaired(self) -> DataFrame:

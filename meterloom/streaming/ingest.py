@@ -10,7 +10,6 @@ into a new base so reads stay cheap.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +91,3 @@ def compact_readings(spark: SparkSession, target: str) -> str:
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "quarantine"))
-
-
-def describe(target: str) -> str:
-    return json.dumps({"changes": _changes(target), "quarantine": os.path.join(target, "quarantine")})

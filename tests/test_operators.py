@@ -126,3 +126,24 @@ def test_read_delimited_skips_banner_and_footer(spark, scratch):
     assert [(r["line_no"], r["fields"], r["is_header"]) for r in rows] == [
         (1, ["Time", "Value"], True), (2, ["2025-1-1", "1"], False), (3, ["2025-1-2", "2"], False)]
     assert rows[0]["source_id"] == "site"
+
+
+def test_sensor_ids_by_pattern_including_loose_patterns(spark):
+    from meterloom.operators.config import resolve_sensor_ids
+
+    meta = spark.createDataFrame(
+        [(1, "sensor.home_gas_total"), (2, "sensor.home_energy_tariff_1"),
+         (3, "sensor.home_energy_tariff_2"), (4, "sensor.x"), (5, "sensor.y")],
+        "id long, statistic_id string")
+    cfg = spark.createDataFrame(
+        [("h", "gas", None, "sensor.home%gas%"),           # one match
+         ("h", "in1", None, "sensor.home%tariff__"),        # '_' wildcards: both tariffs
+         ("h", "in2", 9, "sensor.home%tariff_2"),           # given id wins
+         ("h", "x", None, "sensor._"),                      # short literal fragments: 'sens'
+         ("h", "any", None, "%"),                           # no literal fragment at all
+         ("h", "none", None, "nothing%here")],
+        "source_id string, channel string, sensor_id long, statistic_pattern string")
+    got = {r["channel"]: (r["n_matches"], r["matched_id"], r["resolved_id"])
+           for r in resolve_sensor_ids(cfg, meta).collect()}
+    assert got == {"gas": (1, 1, 1), "in1": (2, None, None), "in2": (1, 3, 9),
+                   "x": (2, None, None), "any": (5, None, None), "none": (0, None, None)}

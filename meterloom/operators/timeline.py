@@ -135,7 +135,8 @@ def merge_statistics(statistics: DataFrame, settings: DataFrame, repaired: DataF
     - Imported rows become new rows: state from `state_from` ('value' or 'new_sum'),
       created_ts = start_ts = ts and a fresh id. Ids are first_new_id plus the row's rank in
       (sensor_id, ts) order among inserted rows: a per-sensor offset from a prefix sum over the
-      small per-sensor count table plus a chunked running count within the sensor.
+      per-sensor counts (chunked over sensor-id ranges) plus a chunked running count within
+      the sensor.
     """
     others = statistics.join(settings.select(F.col("sensor_id").alias("metadata_id")),
                              "metadata_id", "left_anti")
@@ -158,12 +159,24 @@ def merge_statistics(statistics: DataFrame, settings: DataFrame, repaired: DataF
         inserted_out.select(*cols))
 
 
+# Width of the sensor-id ranges whose inserted-row counts are summed together when new ids
+# are numbered; only one row per non-empty range is ever ordered in a single task.
+ID_RANGE = 1 << 16
+
+
 def _rank_inserted(inserted: DataFrame, first_new_id, span: float) -> DataFrame:
-    per_sensor = inserted.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sensor: a global prefix sum over this small table orders sensors by id.
-    before = Window.orderBy("sensor_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_sensor.select("sensor_id",
-                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    """Number inserted rows first_new_id, first_new_id + 1, ... in (sensor_id, ts) order.
+
+    The sensor's offset is the number of inserted rows of all smaller sensor ids: a running
+    total over the per-sensor counts, computed with the chunked helper over sensor-id ranges,
+    so neither the rows nor the per-sensor table is ever ordered in one task.
+    """
+    per_sensor = (inserted.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_all", F.lit(0)))
+    running = with_running_sums(per_sensor, ["_all"], "sensor_id", {"_upto": "_n"},
+                                span=ID_RANGE)
+    offsets = running.select("sensor_id", (F.col("_upto") - F.col("_n")).cast("long")
+                             .alias("_offset"))
     d = inserted.join(offsets, "sensor_id", "inner")
     new_id = first_new_id + F.col("_offset") + F.col("insert_rank") - 1
     return d.withColumn("_new_id", new_id.cast("long")).drop("_offset")

@@ -44,6 +44,13 @@ def tag_canonical_rows(meter_readings: DataFrame) -> DataFrame:
     return tagged.withColumn("reason", reason)
 
 
+def usable_input(meter_readings: DataFrame) -> DataFrame:
+    """Rows with a time and a value, written as plain predicates so the scan can skip the
+    rest (they appear as PushedFilters on the Parquet scan)."""
+    return meter_readings.where(F.col("field1").isNotNull() & F.col("field2").isNotNull()
+                                & ~F.isnan("field1") & ~F.isnan("field2"))
+
+
 def ingest_canonical(meter_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split staged rows into (readings, quarantine).
 
@@ -120,7 +127,7 @@ def normalize_readings(meter_readings: DataFrame, sensors: DataFrame) -> DataFra
     to the configuration is an equi-join on the series; adaptive execution broadcasts the
     configuration when its measured size is small and splits a skewed series otherwise.
     """
-    tagged = tag_canonical_rows(meter_readings).where(F.col("reason").isNull())
+    tagged = tag_canonical_rows(usable_input(meter_readings)).where(F.col("reason").isNull())
     joined = tagged.join(sensors, ["source_id", "channel"], "inner")
     scaled = scale_readings(joined)
     out = latest_delivery(scaled, ["sensor_id", "resolution", "ts"])

@@ -5,8 +5,9 @@ later in time, so output cannot be appended row by row. Instead each micro-batch
 
 1. appends its raw rows to `<target>/raw/<table>/batch_id=<n>` (overwritten on replay),
 2. finds the output buckets (a hash of the site) it touches, and
-3. recomputes those buckets from all raw rows kept so far and replaces just those partitions
-   of `<target>/series` with dynamic partition overwrite.
+3. recomputes those buckets from all raw rows kept so far -- the raw store is partitioned by
+   bucket, so only those buckets' files are read -- and replaces just those partitions of
+   `<target>/series` with dynamic partition overwrite.
 
 A bucket's output is a pure function of its raw rows, so replays and restarts give the same
 files, and the final table equals the batch preparation over all rows.
@@ -19,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from meterloom.plans.prepare import ExportTables
@@ -43,24 +44,26 @@ def _raw(target: str, table: str) -> str:
     return os.path.join(target, "raw", table)
 
 
-def _read_raw(spark: SparkSession, target: str, table: str, schema) -> DataFrame:
+def _read_raw(spark: SparkSession, target: str, table: str, schema, buckets) -> DataFrame:
+    """Raw rows kept so far for the given buckets; the bucket is a partition column of the
+    raw store, so only those buckets' files are read."""
+    fields = list(schema.fields) + [StructField("batch_id", LongType()),
+                                    StructField("bucket", IntegerType())]
     try:
-        with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        return spark.read.schema(with_batch).parquet(_raw(target, table)).drop("batch_id")
+        raw = spark.read.schema(StructType(fields)).parquet(_raw(target, table))
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return raw.where(F.col("bucket").isin(*buckets)).drop("batch_id", "bucket")
 
 
 def _recompute(spark: SparkSession, target: str, table: str, schemas: dict,
-               buckets: DataFrame) -> DataFrame:
+               buckets: list[int]) -> DataFrame:
     frames = {}
     for name, schema in schemas.items():
-        raw = _read_raw(spark, target, name, schema)
         if name == table:
-            raw = raw.join(buckets, _bucket(raw["source_id"]) == buckets["_bucket"], "left_semi")
+            frames[name] = _read_raw(spark, target, name, schema, buckets)
         else:
-            raw = raw.limit(0)
-        frames[name] = raw
+            frames[name] = spark.createDataFrame([], schema)
     tables = ExportTables(frames["export_lines"], frames["workbook_rows"],
                           frames["solar_payloads"])
     return tables.prepare_many([n for n in PREPARE_ALL if PROFILES[n].layout in TABLES[table]])
@@ -68,9 +71,13 @@ def _recompute(spark: SparkSession, target: str, table: str, schemas: dict,
 
 def _batch_writer(spark: SparkSession, target: str, table: str, schemas: dict):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
+        tagged = batch.withColumn("bucket", _bucket(F.col("source_id")))
+        tagged.write.mode("overwrite").partitionBy("bucket").parquet(
             os.path.join(_raw(target, table), f"batch_id={batch_id}"))
-        buckets = batch.select(_bucket(F.col("source_id")).alias("_bucket")).distinct()
+        # At most BUCKETS small integers: the partitions this batch touches.
+        buckets = [r[0] for r in tagged.select("bucket").distinct().collect()]
+        if not buckets:
+            return
         series = _recompute(spark, target, table, schemas, buckets)
         (series.withColumns({"table": F.lit(table), "bucket": _bucket(F.col("source_id"))})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -180,3 +180,22 @@ def test_import_commits_both_tables(spark, small_dir, scratch):
     long_term.limit(1).write.parquet(orphan)
     assert sinks.committed_path(spark, dest, "long_term_stats").endswith(
         os.path.join(version, "long_term_stats"))
+
+
+def test_prepare_job_writes_series_and_reports(spark, mid_dir, scratch):
+    dest = os.path.join(scratch, "prepared")
+    jobs.run_prepare(spark, P.ExportTables.load(spark, mid_dir), dest)
+    series = spark.read.csv(os.path.join(dest, "series"), schema="ts long, value double")
+    assert series.count() == P.prepare_exports(spark, mid_dir).count()
+    skipped = spark.read.parquet(os.path.join(dest, "skipped_outputs")).collect()
+    lines = _lines(mid_dir)
+    headers = lines[(lines.profile == "enphase") & (lines.line_no == 1)]
+    lacking = {(r.source_id, r.file_name) for r in headers.itertuples()
+               if "Imported from Grid (Wh)" not in r.line}
+    assert {(r["source_id"], r["file_name"]) for r in skipped
+            if r["column"] == "Imported from Grid (Wh)"} == lacking
+    rejected = spark.read.parquet(os.path.join(dest, "rejected_times")).collect()
+    bad_dates = {(r.source_id, r.file_name) for r in lines.itertuples()
+                 if r.profile == "greenchoice" and r.line.startswith("2025-02-30")}
+    assert bad_dates <= {(r["source_id"], r["file_name"]) for r in rejected}
+    assert spark.read.parquet(os.path.join(dest, "rejected_names")).count() == 0

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history import, over tables registered under their names.
+"""Check SQL (DuckDB dialect) for the history import, over tables registered under their names.
 
 Each constant is a complete query written row by row from the rules, with plain windows over
 whole sensors. Tests run it on the same tables and compare with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report and audit queries, row by row from the rules."""
+"""Check SQL (DuckDB dialect) for the report and audit queries, row by row from the rules."""
 
 from meterloom.plans.history_sql import _MERGE, _OFFSETS, _ctes
 

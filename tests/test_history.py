@@ -1,4 +1,4 @@
-"""The history import against its reference SQL, on the shipped tables and the odd-rows copy."""
+"""The history import against its check SQL, on the shipped tables and the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from meterloom.plans import history as H
 from meterloom.plans import history_sql as S
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     ("normalize_readings", H.normalize_readings, S.NORMALIZE_READINGS_SQL),
@@ -25,10 +25,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, small_dir, name, query, sql):
+def test_matches_check_sql(spark, small_dir, name, query, sql):
     assert_same(query(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("name,query,sql", CASES[:7], ids=[c[0] for c in CASES[:7]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)

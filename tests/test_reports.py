@@ -1,4 +1,4 @@
-"""Report, audit and configuration queries against their reference SQL."""
+"""Report, audit and configuration queries against their check SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 
 from meterloom.plans import reports as Q
 from meterloom.plans import reports_sql as S
-from tests.oracle import assert_same, duckdb_rows
+from tests.sqlcheck import assert_same, duckdb_rows
 
 CASES = [
     ("ingest_canonical_series", Q.ingest_canonical_series, S.INGEST_CANONICAL_SERIES_SQL),
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, name, query, sql):
+def test_matches_check_sql(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
 
 

@@ -214,16 +214,6 @@ def parse_times(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
         "_time_bad", ~F.col("_time_missing") & F.col("_ts").isNull())
 
 
-def file_time_checks(rows: DataFrame) -> DataFrame:
-    """Per file: data rows, missing, unparsable and out-of-range times."""
-    return rows.groupBy(*FILE_KEYS).agg(
-        F.count(F.lit(1)).alias("n_data_rows"),
-        F.count(F.when(F.col("_time_missing"), F.lit(1))).alias("n_missing_time"),
-        F.count(F.when(F.col("_time_bad"), F.lit(1))).alias("n_bad_time"),
-        F.count(F.when(F.col("_ts").isNotNull() & ~in_epoch_range("_ts"), F.lit(1)))
-        .alias("n_out_of_range"))
-
-
 def usable_rows(rows: DataFrame) -> DataFrame:
     """Rows with an in-range time, from files whose every non-missing time parses."""
     bad_files = rows.where(F.col("_time_bad")).select(*FILE_KEYS).distinct()

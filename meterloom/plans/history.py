@@ -181,3 +181,11 @@ def configured_sensor_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def downsample_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized readings consolidated to one register reading per hour."""
     return R.downsample_hourly(load_plan(spark, folder).normalized)
+
+
+def import_short_term_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The five-minute table after the older import: sums shifted by the legacy timeline's
+    offset, and null for every participating sensor that has no anchor."""
+    plan = load_plan(spark, folder, ImportOptions(legacy=True))
+    return shifted_short_term(plan, read_statistics(spark, folder, "short_term_stats"),
+                              legacy=True)

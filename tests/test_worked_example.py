@@ -84,3 +84,32 @@ def test_dry_run_lists_inserts_and_changed_sums(spark, folder):
     assert rows[56] == ("update", 0.5, 44.0)
     assert rows[24] == ("insert", None, 4.0)
     assert len(rows) == 10
+
+
+def test_legacy_short_term_shift(spark, folder):
+    rows = {r["start_ts"]: r["sum"] for r in H.import_short_term_legacy(spark, folder).collect()}
+    assert rows[57 * H_] == pytest.approx(45.0)
+    assert rows[57 * H_ + 300] == pytest.approx(45.1)
+
+
+def test_legacy_short_term_nulls_sensors_without_anchor(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from meterloom.tables import read_table
+
+    offsets = H.plan_import(read_table(spark, small_dir, "meter_readings"),
+                            read_table(spark, small_dir, "sensor_config"),
+                            read_table(spark, small_dir, "long_term_stats"),
+                            H.ImportOptions(legacy=True))
+    anchored = {r["metadata_id"] for r in H.T.short_term_offsets(
+        offsets.repaired, read_table(spark, small_dir, "short_term_stats")).collect()}
+    taking_part = {r["sensor_id"] for r in read_table(spark, small_dir, "sensor_config")
+                   .where(F.col("sensor_id").isNotNull()).collect()}
+    shifted = H.import_short_term_legacy(spark, small_dir)
+    before = {(r["metadata_id"], r["start_ts"]): r["sum"]
+              for r in read_table(spark, small_dir, "short_term_stats").collect()}
+    for r in shifted.collect():
+        if r["metadata_id"] in taking_part and r["metadata_id"] not in anchored:
+            assert r["sum"] is None
+        elif r["metadata_id"] not in taking_part:
+            assert r["sum"] == before[(r["metadata_id"], r["start_ts"])]

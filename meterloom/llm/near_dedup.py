@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.components import connected_components
 from meterloom.llm.store import keep, read_documents
-from meterloom.llm.words import Words, hash_strings, mix, slices, split
+from meterloom.llm.words import Words, as_texts, hash_strings, mix, slices, split
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -131,7 +131,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
-            alike = overlap(batch["text"], pc.fill_null(batch["other"].cast(pa.large_string()), "")) >= SIMILARITY
+            alike = overlap(batch["text"], as_texts(batch["other"])) >= SIMILARITY
             yield pa.RecordBatch.from_pydict({x: batch[x].filter(pa.array(alike)) for x in ("a", "b")})
 
     texts = docs.select("doc_id", "text")
@@ -140,6 +140,29 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long"))
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is in `wanted`, and few others, without moving any text.
+
+    A bit set tells them apart: 16 bits per wanted id, up to 32 MB. Beyond that more texts pass,
+    which costs time but changes no result.
+    """
+    bits = min(1 << 28, max(1 << 15, 1 << (16 * wanted.distinct().count()).bit_length()))
+    at = F.col("doc_id").bitwiseAND(F.lit(bits - 1))
+    blocks = wanted.groupBy(F.floor(at / 32768).alias("block")).agg(F.bitmap_construct_agg(at % 32768).alias("bits")).collect()
+    bitmap = bytearray(bits // 8)
+    for block, part in blocks:
+        bitmap[block * 4096:(block + 1) * 4096] = part
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(bitmap))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(shared.value, np.uint8)
+        for batch in batches:
+            place = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64) & (bits - 1)
+            yield batch.filter(pa.array(known[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Classes of near-duplicate texts: doc_id, class_id, class_size, kept.
 
@@ -161,6 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = keep(rows.join(ends, "band").select("a", F.explode(F.array("low", "high")).alias("b")).where("a != b")
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")), "near-pairs")
+    docs = keep(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "near-texts")
     # first each text with its likeliest partner; then only pairs that would join two classes
     best = pairs.groupBy("a").agg(F.max(F.struct("bands", F.negative("b").alias("b"))).alias("top")).select("a", F.negative("top.b").alias("b"))
     links = keep(_verified(docs, best), "near-links")

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from meterloom.llm.words import split
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Latin letters, then marks that form one piece of their own
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*#%$&|]*)")

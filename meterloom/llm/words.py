@@ -15,8 +15,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 SLICE_ROWS = 1 << 16
+NOTHING = pa.array([], pa.large_string())
 
 
 @dataclass
@@ -48,6 +49,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def as_texts(column: pa.Array) -> pa.Array:
+    """The column's texts in memory of their own; null becomes empty.
+
+    Joining with nothing makes the copy: string functions misread slices that were only widened.
+    """
+    return pc.fill_null(pa.concat_arrays([column.cast(pa.large_string()), NOTHING]), "")
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their `text` column (null becomes empty) holds about `limit` bytes
     and at most 65,536 rows."""
@@ -55,12 +64,12 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         if batch.num_rows == 0:
             continue
         at = batch.schema.get_field_index("text")
-        text = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
-        batch = batch.set_column(at, pa.field("text", pa.large_string()), text)
-        group = np.cumsum(pc.binary_length(text).to_numpy()) // limit + np.arange(len(text)) // SLICE_ROWS
+        size = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        group = np.cumsum(size) // limit + np.arange(len(size)) // SLICE_ROWS
         cuts = np.flatnonzero(np.diff(group)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            yield batch.slice(a, b - a)
+            part = batch.slice(a, b - a)
+            yield part.set_column(at, pa.field("text", pa.large_string()), as_texts(part.column(at)))
 
 
 def split(texts: pa.Array, lower: bool = True) -> Words:

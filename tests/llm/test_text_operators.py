@@ -9,11 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterloom.llm import (decontamination, exact_dedup, language, language_model, near_dedup, packing, privacy, quality,
-                           token_shards, toxicity)
+                           token_shards, toxicity, words)
 from meterloom.llm.components import connected_components
 from meterloom.llm.tokens import encoder, read_tokenizer, tokenizer_path
 
@@ -50,6 +51,18 @@ def fold(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
+@pytest.mark.parametrize("missing", [None, ""])
+def test_slices_keep_every_word(missing):
+    texts = [missing if k % 7 == 0 else sentence(k, k % 40) for k in range(300)]
+    whole = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}).slice(5)
+    found = []
+    for part in words.slices([whole], 1000):
+        cut = words.split(part["text"])
+        names = cut.vocabulary.to_pylist()
+        found += [[names[c] for c in cut.codes[a:b]] for a, b in zip(cut.offsets, cut.offsets[1:])]
+    assert found == [(t or "").split() for t in texts[5:]]
+
+
 def test_exact_copies(docs, rows, empty):
     groups: dict[str, list[int]] = {}
     for row in rows:

@@ -20,11 +20,13 @@ def main(argv=None) -> None:
                                         "export-history", "snapshot", "prepare", "ingest"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
+    parser.add_argument("--as-of", type=int, help="import: end of coarse-only series, epoch seconds (default: now)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     if args.job in ("import", "import-legacy"):
-        print(jobs.run_import(spark, args.tables, args.out, legacy=args.job == "import-legacy"))
+        print(jobs.run_import(spark, args.tables, args.out, legacy=args.job == "import-legacy",
+                              as_of=args.as_of))
     elif args.job == "resolve-config":
         jobs.run_resolve_config(spark, args.tables, args.out)
     elif args.job == "export-history":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A canonical file name: lower-case channel of letters, digits and underscores, then the
 # resolution. Matching is case-sensitive and must cover the whole name.
-CANONICAL_NAME = r"^([a-z0-9_]+)_(high|low)_resolution\.csv$"
+CANONICAL_NAME = r"^([a-z0-9_]+)_(high|low)_resolution\.csv\z"
 
 
 def _col(c) -> Column:

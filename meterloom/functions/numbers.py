@@ -12,6 +12,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits with an optional sign, decimal point and exponent; the cast alone also takes NaN or 12d.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_number(text, decimal: str = ".", thousands: str | None = None) -> Column:
     """A number written with the given decimal mark and optional thousands separator.
 
@@ -22,7 +26,7 @@ def parse_number(text, decimal: str = ".", thousands: str | None = None) -> Colu
         t = F.replace(t, F.lit(thousands), F.lit(""))
     if decimal != ".":
         t = F.replace(t, F.lit(decimal), F.lit("."))
-    return F.when(t == "", F.lit(None).cast("double")).otherwise(t.try_cast("double"))
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
 
 
 # Weekdays (Monday = 0) on which the high tariff applies: Monday to Saturday.

@@ -33,13 +33,14 @@ def is_missing_time(text) -> Column:
 def parse_epoch_seconds(text, fmt: str) -> Column:
     """Whole UTC epoch seconds (truncated) of a time text, or null when it does not parse.
 
-    Text without a zone is taken as UTC: a fixed '+0000' offset is appended and parsed with
-    it, so the result does not depend on the session time zone. Text with an offset is
+    Text without a zone is taken as UTC, whether or not the format has one: a fixed '+0000'
+    offset is appended and parsed with it, so the result does not depend on the session time zone. Text with an offset is
     converted to UTC.
     """
     t = F.trim(_col(text))
     if has_zone(fmt):
-        ts = F.try_to_timestamp(t, F.lit(fmt))
+        zoned = t.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+        ts = F.try_to_timestamp(F.when(zoned, t).otherwise(F.concat(t, F.lit("+0000"))), F.lit(fmt))
     else:
         ts = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(fmt + " Z"))
     return F.unix_seconds(ts)

@@ -181,12 +181,15 @@ def sort_readings(readings: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 def append_providers(*deliveries: DataFrame) -> DataFrame:
     """Several providers' staged readings for the same series, in delivery order.
 
-    Each delivery's load_seq is shifted above all earlier deliveries' (by a fixed stride), so
-    the later provider wins where periods overlap once `dedup_readings` runs.
+    Each delivery's load_seq is shifted above the highest of all earlier deliveries, so the later
+    provider wins where periods overlap once `dedup_readings` runs.
     """
-    stride = 1 << 20
-    out = None
-    for i, d in enumerate(deliveries):
-        shifted = d.withColumn("load_seq", F.col("load_seq") + F.lit(i * stride))
+    out, highest = None, None
+    for d in deliveries:
+        low, high = d.agg(F.min("load_seq"), F.max("load_seq")).first()
+        shift = 0 if highest is None or low is None else highest + 1 - low
+        if high is not None:
+            highest = high + shift
+        shifted = d.withColumn("load_seq", F.col("load_seq") + F.lit(shift))
         out = shifted if out is None else out.unionByName(shifted, allowMissingColumns=True)
     return out

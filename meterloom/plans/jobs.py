@@ -7,6 +7,7 @@ so they are what a scheduler calls.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +21,21 @@ from meterloom.sources import sinks
 from meterloom.tables import read_statistics, read_table
 
 
-def run_import(spark: SparkSession, folder: str, dest: str, legacy: bool = False) -> str:
+def run_import(spark: SparkSession, folder: str, dest: str, legacy: bool = False,
+               as_of: int | None = None) -> str:
     """Import staged readings into both statistics tables and commit them together.
 
     Both statistics tables are checked for the columns the import needs before any work
     starts. The merged hourly table and the shifted five-minute table are written to a new
     version under `dest` and committed with one record; until then, readers keep the previous
     version, so a stopped run is simply run again. Returns the committed version.
+    `as_of` (epoch seconds, by default now) bounds the coarse readings of sensors without fine ones.
     """
     long_term = read_statistics(spark, folder, "long_term_stats")
     short_term = read_statistics(spark, folder, "short_term_stats")
     plan = H.plan_import(read_table(spark, folder, "meter_readings"),
                          read_table(spark, folder, "sensor_config"), long_term,
-                         H.ImportOptions(legacy=legacy))
+                         H.ImportOptions(legacy=legacy, as_of=int(time.time()) if as_of is None else as_of))
     merged = H.merged_long_term(plan, legacy=legacy)
     shifted = H.shifted_short_term(plan, short_term, legacy=legacy)
     return sinks.commit_tables(spark, dest, {"long_term_stats": merged,

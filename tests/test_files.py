@@ -154,11 +154,10 @@ def test_canonical_series_round_trip(spark, small_dir, scratch):
     prepared = P.prepare_exports(spark, small_dir).drop("profile")
     dest = os.path.join(scratch, "series")
     sinks.write_canonical_series(prepared, dest)
-    back = files.read_canonical_files(spark, os.path.join(dest, "*", "*", "*.csv"),
-                                      source_id=F.regexp_extract(
-                                          F.col("_path"), r"source_id=([^/]+)/", 1))
-    got = Counter((r["source_id"], r["field1"], r["field2"]) for r in back.collect())
-    want = Counter((r["source_id"], float(r["ts"]), r["value"]) for r in prepared.collect())
+    back = files.read_canonical_files(spark, os.path.join(dest, "*", "*", "*.csv"))
+    got = Counter((r["source_id"], r["file_name"], r["field1"], r["field2"]) for r in back.collect())
+    want = Counter((r["source_id"], f"{r['channel']}_{r['resolution']}_resolution.csv", float(r["ts"]), r["value"])
+                   for r in prepared.collect())
     assert got == want
     part = [p for p in os.listdir(os.path.join(dest, os.listdir(dest)[0]))]
     assert all(p.startswith("file=") and p.endswith("_resolution.csv") for p in part
@@ -168,7 +167,7 @@ def test_canonical_series_round_trip(spark, small_dir, scratch):
 def test_import_commits_both_tables(spark, small_dir, scratch):
     dest = os.path.join(scratch, "stats")
     assert sinks.committed_path(spark, dest, "long_term_stats") is None
-    version = jobs.run_import(spark, small_dir, dest)
+    version = jobs.run_import(spark, small_dir, dest, as_of=1767225600)
     assert version
     long_term = sinks.read_committed(spark, dest, "long_term_stats")
     expected = H.import_history(spark, small_dir)

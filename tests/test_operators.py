@@ -7,12 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.functions.canonical import is_canonical_name
 from meterloom.functions.numbers import classify_tariff, parse_number
 from meterloom.functions.text import like_match, regex_filter, split_delimited
 from meterloom.functions.times import parse_epoch_seconds, utc_weekday
 from meterloom.operators import readings as R
 from meterloom.operators.ordered import with_previous, with_running_sums
 from meterloom.sources import files
+from meterloom.sources.sinks import plain_number
 
 
 def test_split_delimited_quotes_and_empty_fields(spark):
@@ -45,6 +47,35 @@ def test_numbers_and_times(spark):
     assert rows[1]["n"] is None and rows[2]["ts"] is None
 
 
+def test_only_plain_numbers_parse(spark):
+    df = spark.createDataFrame([(t,) for t in ("NaN", "12d", "Infinity", "0x1", "-.5", "7.", "1e3")], "n string")
+    assert [r[0] for r in df.select(parse_number("n")).collect()] == [None] * 4 + [-0.5, 7.0, 1000.0]
+
+
+def test_time_without_offset_is_utc_in_any_session(spark):
+    df = spark.createDataFrame([("2025-07-01T10:00:00",), ("2025-07-01T10:00:00+0200",), ("2025-07-01T10:00:00+02:00",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_epoch_seconds("t", "yyyy-MM-dd'T'HH:mm:ss[XXX][XX]")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [1751364000, 1751356800, 1751356800]
+
+
+def test_written_numbers_read_back_equal(spark):
+    values = [0.1 + 0.2, 1234567890.1234567, 1e-12, 5.0, 0.0, -2.5e-7, 1e300, 12345678.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    text = [r[0] for r in df.select(plain_number("v")).collect()]
+    assert [float(t) for t in text] == values
+    assert text[3] == "5" and text[7] == "12345678"
+
+
+def test_canonical_name_has_no_trailing_newline(spark):
+    df = spark.createDataFrame([("gas_high_resolution.csv",), ("gas_high_resolution.csv\n",)], "n string")
+    assert [r[0] for r in df.select(is_canonical_name("n")).collect()] == [True, False]
+
+
 def test_tariff_days_and_hours(spark):
     # 2025-12-06 is a Saturday, 2025-12-07 a Sunday.
     sat7, sat23, sun12 = 1765004400, 1765062000, 1765108800
@@ -91,7 +122,7 @@ def test_dedup_prefers_newer_delivery_then_larger_value(spark):
 
 def test_append_providers_later_delivery_wins(spark):
     schema = "source_id string, channel string, resolution string, ts long, value double, load_seq long"
-    old = spark.createDataFrame([("s", "gas", "high", 10, 1.0, 5)], schema)
+    old = spark.createDataFrame([("s", "gas", "high", 10, 1.0, 2_500_000)], schema)
     new = spark.createDataFrame([("s", "gas", "high", 10, 2.0, 1)], schema)
     got = R.dedup_readings(R.append_providers(old, new)).collect()
     assert [r["value"] for r in got] == [2.0]

@@ -62,30 +62,34 @@ class ExampleIndex:
         weight = (1 + np.log(counts)) * self.idf[terms]
         return terms, weight / max(np.sqrt((weight**2).sum()), 1e-12)
 
+    def _read(self, terms: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(example, cosine) of the blocks' examples that share a term."""
+        cell = (terms[:, None] * self.blocks + blocks).ravel()
+        size = self.begins[cell + 1] - self.begins[cell]
+        at = np.repeat(self.begins[cell] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        moved = (np.arange(len(blocks)) - blocks) * BLOCK  # the blocks side by side
+        place = self.example[at] + np.repeat(np.tile(moved, len(terms)), size)
+        total = np.bincount(place, np.repeat(np.repeat(weight, len(blocks)), size) * self.weight[at], minlength=len(blocks) * BLOCK)
+        hit = np.flatnonzero(total)
+        return hit - moved[hit // BLOCK], total[hit]
+
     def nearest(self, terms: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(example, cosine) of the nearest examples, best first; ties in example order."""
         most = weight @ self.highest[terms]
         order = np.argsort(-most, kind="stable")
         found, score = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), 8):
+        at, step = 0, 8
+        while at < len(order):
             worst = score[-1] if len(score) == self.neighbours else 0.0
-            blocks = order[at:at + 8]
+            blocks = order[at:at + step]
             blocks = blocks[(most[blocks] > 0) & (most[blocks] >= worst - 1e-12)]
             if not len(blocks):
                 break
-            parts, gains = [found], [score]
-            for block in blocks:
-                total = np.zeros(BLOCK)
-                for term, w in zip(terms, weight):
-                    cell = term * self.blocks + block
-                    span = slice(self.begins[cell], self.begins[cell + 1])
-                    total[self.example[span] - block * BLOCK] += w * self.weight[span]
-                hit = np.flatnonzero(total)
-                parts.append(hit + block * BLOCK)
-                gains.append(total[hit])
-            found, score = np.concatenate(parts), np.concatenate(gains)
+            more, gain = self._read(terms, weight, blocks)
+            found, score = np.concatenate([found, more]), np.concatenate([score, gain])
             best = np.lexsort((found, -score.round(12)))[:self.neighbours]
             found, score = found[best], score[best]
+            at, step = at + step, 2 * step
         return found, score
 
     def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.canonical import CANONICAL_NAME
+from meterloom.functions.canonical import channel_of, resolution_of
 
 SERIES_KEYS = ("source_id", "channel", "resolution")
 
@@ -18,26 +18,14 @@ def _whole_seconds(c) -> F.Column:
     return F.round(c, 0).cast("long")
 
 
-def parse_file_names(names: DataFrame) -> DataFrame:
-    """`channel` and `resolution` of each distinct file name; null when off-pattern."""
-    channel = F.nullif(F.regexp_extract(F.col("file_name"), CANONICAL_NAME, 1), F.lit(""))
-    d = names.withColumn("channel", channel)
-    return d.withColumn("resolution", F.when(
-        F.col("channel").isNotNull(),
-        F.when(F.col("file_name").endswith("_high_resolution.csv"), F.lit("high"))
-        .otherwise(F.lit("low"))))
-
-
 def tag_canonical_rows(meter_readings: DataFrame) -> DataFrame:
     """Add `channel`, `resolution` (from the file name) and a quarantine `reason` per staged row.
 
     reason is null for a usable row, else 'bad_file_name', 'null_time' or 'null_value' (the
-    first that applies). File names repeat on every row of a file, so they are parsed once per
-    distinct name (a map-side deduplicated aggregate) and joined back; adaptive execution
-    broadcasts the parsed names when they are few, as they are in practice.
+    first that applies). Names are parsed row by row, which needs no shuffle by file.
     """
-    names = parse_file_names(meter_readings.select("file_name").distinct())
-    tagged = meter_readings.join(names, "file_name", "left")
+    tagged = meter_readings.withColumns({"channel": channel_of("file_name"),
+                                         "resolution": resolution_of("file_name")})
     reason = (F.when(F.col("channel").isNull(), F.lit("bad_file_name"))
               .when(F.col("field1").isNull() | F.isnan("field1"), F.lit("null_time"))
               .when(F.col("field2").isNull() | F.isnan("field2"), F.lit("null_value")))

@@ -178,3 +178,19 @@ def test_sensor_ids_by_pattern_including_loose_patterns(spark):
            for r in resolve_sensor_ids(cfg, meta).collect()}
     assert got == {"gas": (1, 1, 1), "in1": (2, None, None), "in2": (1, 3, 9),
                    "x": (2, None, None), "any": (5, None, None), "none": (0, None, None)}
+
+
+def test_staged_rows_are_tagged_without_a_shuffle(spark, small_dir, capsys):
+    names = ["gas_high_resolution.csv", "gas_low_resolution.csv", "gas_high_resolution.CSV",
+             "gas_high_resolution (1).csv", "Gas_low_resolution.csv", "_high_resolution.csv"]
+    rows = spark.createDataFrame([("a", n, 1, 60.0, 1.0) for n in names],
+                                 "source_id string, file_name string, load_seq long, field1 double, field2 double")
+    tagged = {r.file_name: (r.channel, r.resolution, r.reason)
+              for r in R.tag_canonical_rows(rows).collect()}
+    assert tagged.pop(names[0]) == ("gas", "high", None)
+    assert tagged.pop(names[1]) == ("gas", "low", None)
+    assert set(tagged.values()) == {(None, None, "bad_file_name")} and len(tagged) == 4
+    staged = spark.read.parquet(os.path.join(small_dir, "meter_readings.parquet"))
+    R.ingest_canonical(staged)[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan

@@ -9,6 +9,7 @@ import pandas as pd
 
 from meterloom.plans import prepare as P
 from meterloom.plans import reports as Q
+from meterloom.plans import streams as S
 from meterloom.streaming import ingest as I
 from meterloom.streaming import prepare as SP
 from meterloom.tables import read_table
@@ -63,3 +64,11 @@ def test_prepare_stream_handles_files_split_over_batches(spark, small_dir, scrat
     for q in SP.start_prepare(spark, sources, schemas, target):
         q.awaitTermination()
     _same(SP.read_series(spark, target), P.prepare_exports(spark, small_dir))
+
+
+def test_ingest_reads_tables_that_are_folders(spark, small_dir, scratch):
+    table = os.path.join(scratch, "meter_readings.parquet")
+    rows = spark.read.parquet(os.path.join(small_dir, "meter_readings.parquet"))
+    rows.repartition(3).write.parquet(table)
+    _same(S.stream_ingest_canonical(spark, scratch), Q.dedup_readings(spark, small_dir))
+    _same(S.stream_ingest_canonical(spark, small_dir), Q.dedup_readings(spark, small_dir))

@@ -41,7 +41,9 @@ class WaveletMatrix:
         for level in reversed(range(bits)):
             one = (tokens >> level & 1).astype(bool)
             planes.append(np.packbits(one, bitorder="little"))
-            full = np.add.reduceat(one, np.arange(0, len(one), BLOCK), dtype=np.uint32) if len(one) else np.zeros(0, np.uint32)
+            padded = np.zeros(-(-len(one) // BLOCK) * BLOCK // 8, np.uint8)
+            padded[:len(planes[-1])] = planes[-1]
+            full = np.bitwise_count(padded.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1)
             ranks.append(np.concatenate([[0], np.cumsum(full)]).astype(np.uint32))
             tokens = np.concatenate([tokens[~one], tokens[one]])
         return cls(planes, ranks, len(tokens))
@@ -101,12 +103,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All tokens, from the last plane back to the first."""
-        tokens = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        tokens = np.zeros(self.size, kind)
         for k in reversed(range(len(self.planes))):
             one = np.unpackbits(self.planes[k], count=self.size, bitorder="little").astype(bool)
             before = np.empty_like(tokens)
             before[~one] = tokens[:self.zeros[k]]
-            before[one] = tokens[self.zeros[k]:] | np.uint32(1 << len(self.planes) - 1 - k)
+            before[one] = tokens[self.zeros[k]:] | kind(1 << len(self.planes) - 1 - k)
             tokens = before
         return tokens
 

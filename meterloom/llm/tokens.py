@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow as pa
 
 from meterloom.llm.words import split
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
+CACHED_PIECES = 1 << 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Latin letters, then marks that form one piece of their own
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*#%$&|]*)")
@@ -47,11 +49,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model, self.signs = self.tokenizer.model, _byte_signs()
+        self.piece = lru_cache(CACHED_PIECES)(self._piece)
         self.forget()
 
     def forget(self) -> None:
         """Start with no words known. Word k's ids are flat[first[k]:first[k + 1]]."""
-        self.pieces: dict[str, tuple[int, ...]] = {}
         self.known: dict[str, int] = {}
         self.flat, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -59,25 +61,22 @@ class Encoder:
         """Numbers of the words, after encoding those not met before."""
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(at < 0)
-        ids = [self.word(words[k]) for k in new]
+        ids = list(map(self.word, words[new].tolist()))
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         at[new] = len(self.known) + np.arange(len(new))
-        self.known.update((words[k], a) for k, a in zip(new, at[new].tolist()))
+        self.known.update(zip(words[new].tolist(), at[new].tolist()))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(size)])
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
         return at
 
     def _piece(self, text: str) -> tuple[int, ...]:
-        ids = self.pieces.get(text)
-        if ids is None:
-            signs = text.encode().decode("latin-1").translate(self.signs)
-            ids = self.pieces[text] = tuple([x.id for x in self.model.tokenize(signs)])
-        return ids
+        signs = text if text.isascii() else text.encode().decode("latin-1").translate(self.signs)
+        return tuple([x.id for x in self.model.tokenize(signs)])
 
     def word(self, word: str) -> tuple[int, ...]:
         if simple := SIMPLE.fullmatch(word):
             head, marks = simple.groups()
-            return self._piece(head.lower()) + (self._piece(marks) if marks else ())
+            return self.piece(head.lower()) + (self.piece(marks) if marks else ())
         return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:

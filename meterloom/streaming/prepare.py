@@ -79,7 +79,10 @@ def _batch_writer(spark: SparkSession, target: str, table: str, schemas: dict):
         if not buckets:
             return
         series = _recompute(spark, target, table, schemas, buckets)
-        (series.withColumns({"table": F.lit(table), "bucket": _bucket(F.col("source_id"))})
+        # A row without a profile marks each bucket, so that one left without series is replaced too.
+        marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        (series.withColumn("bucket", _bucket(F.col("source_id")))
+         .unionByName(marks, allowMissingColumns=True).withColumn("table", F.lit(table))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table", "bucket").parquet(os.path.join(target, "series")))
     return write
@@ -108,5 +111,6 @@ def start_prepare(spark: SparkSession, sources: dict[str, tuple[str, str | None]
 
 
 def read_series(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, "series")).select(
+    series = spark.read.parquet(os.path.join(target, "series"))
+    return series.where(F.col("profile").isNotNull()).select(
         "profile", "source_id", "channel", "resolution", "ts", "value")

@@ -72,3 +72,29 @@ def test_ingest_reads_tables_that_are_folders(spark, small_dir, scratch):
     rows.repartition(3).write.parquet(table)
     _same(S.stream_ingest_canonical(spark, scratch), Q.dedup_readings(spark, small_dir))
     _same(S.stream_ingest_canonical(spark, small_dir), Q.dedup_readings(spark, small_dir))
+
+
+def test_late_bad_date_withdraws_the_files_series(spark, small_dir, scratch):
+    lines = pd.read_parquet(os.path.join(small_dir, "export_lines.parquet"))
+    lines = lines[lines.profile == "greenchoice"]
+    bad = lines[lines.line.str.contains("2025-02-30")].file_name
+    good = lines[~lines.file_name.isin(bad)]
+    one = good[(good.source_id == good.source_id.iloc[0]) & (good.file_name == good.file_name.iloc[0])]
+    # made up for the test: the file's last line again, with a date that does not exist
+    late = one.sort_values("line_no").tail(1).copy()
+    late["line"] = late.line.str.replace(r"\d{4}-\d{2}-\d{2}", "2025-02-30", regex=True)
+    late[["line_id", "line_no"]] += 1_000_000
+    late["line_no"] = late.line_no.astype(one.line_no.dtype)
+    assert late.line.str.contains("2025-02-30").all()
+    schemas = {t: read_table(spark, small_dir, t).schema for t in SP.TABLES}
+    sources = {t: (os.path.join(scratch, t), None) for t in SP.TABLES}
+    for folder, _ in sources.values():
+        os.makedirs(folder)
+    counts = []
+    for part in (one, late):
+        rows = part.astype(object).where(part.notna(), None).values.tolist()
+        spark.createDataFrame(rows, schemas["export_lines"]).write.mode("append").parquet(sources["export_lines"][0])
+        for query in SP.start_prepare(spark, sources, schemas, os.path.join(scratch, "out")):
+            query.awaitTermination()
+        counts.append(SP.read_series(spark, os.path.join(scratch, "out")).count())
+    assert counts[0] > 0 and counts[1] == 0

@@ -5,7 +5,8 @@ discretised weight: one for the first unit and one for each further doubling, wh
 a level and count only up to the shingle's weight. A signature component keeps the earliest
 point that falls to it, so two texts agree on a component with exactly their weighted Jaccard
 similarity. Bands of components propose pairs; the multisets of proposed pairs are then compared
-in full, and linked texts form a class.
+in full, and linked texts form a class. A band shared by many texts proposes only pairs with two of
+them; the others are paired by their rarest shingles, of which texts so similar must share one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 22, 5
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.uint64(2**64 - 1)
+COUNTERS = 1 << 21
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -163,14 +165,90 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(choose, docs.schema)
 
 
+def _joined(docs: DataFrame, pairs: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """`links` and those that `pairs` (a, b, votes) add to them: first each text with its likeliest
+    partner, then only pairs that would join two classes."""
+    best = keep(pairs.groupBy("a").agg(F.max(F.struct("votes", F.negative("b").alias("b"))).alias("top"))
+                .select("a", F.negative("top.b").alias("b")), "near-best")
+    found = _verified(docs, best)
+    links = keep(found if links is None else links.union(found), "near-links")
+    class_of = connected_components(links)
+    apart = _with_class(_with_class(pairs.select("a", "b"), class_of, "a"), class_of, "b")
+    apart = apart.where("class_a != class_b").select("a", "b").join(best, ["a", "b"], "left_anti")
+    return keep(links.union(_verified(docs, apart)), "near-links")
+
+
+def _with_class(df: DataFrame, class_of: DataFrame, x: str) -> DataFrame:
+    named = class_of.select(F.col("node").alias(x), F.col("component").alias("named"))
+    return df.join(named, x, "left").withColumn(f"class_{x}", F.coalesce("named", x)).drop("named")
+
+
+def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, unit) in text order: a shingle that occurs n times in a text gives n different units."""
+    text, item, count = count_pairs(*shingles(split(texts, lower=False)))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), mix(np.repeat(item, count) + GOLDEN * nth.astype(np.uint64))
+
+
+def _rare_pairs(texts: DataFrame) -> DataFrame:
+    """Every pair of similar texts from different classes, and some less similar ones: a, b, votes.
+
+    `texts` has doc_id, text and class. All units are put in one order, rare ones first. If the first
+    unit that two texts share has `left` units of a text from it on, they share at most that many, so
+    only units early enough for the least similarity need to be matched. Counts are by hash and may
+    be too high, which changes the order but loses no pair.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches):
+            total += np.bincount((_units(batch["text"])[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        slot = np.flatnonzero(total)
+        for at in range(0, len(slot), 1 << 16):
+            part = slot[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"slot": part.astype(np.int32), "n": total[part]})
+
+    counts = texts.select("text").mapInArrow(tally, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(COUNTERS, np.uint32)
+    often[counts["slot"]] = np.minimum(counts["n"], 2**32 - 1)
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            text, unit = _units(batch["text"])
+            seen = shared.value[(unit % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((unit, seen, text))
+            unit, seen = unit[order], seen[order]
+            size = np.bincount(text, minlength=batch.num_rows)
+            left = size[text] - (np.arange(len(text)) - (np.cumsum(size) - size)[text])
+            # similar texts share at least SIMILARITY * size units; a unit counted once has no partner
+            at = np.flatnonzero((left >= SIMILARITY * size[text] - 1e-6) & (seen > 1))
+            yield pa.RecordBatch.from_pydict({
+                "unit": unit[at].view(np.int64), "a": batch["doc_id"].take(pa.array(text[at])),
+                "class": batch["class"].take(pa.array(text[at])), "size": size[text[at]],
+                # the largest partner for which so many common units are enough
+                "most": left[at] * (1 + SIMILARITY) / SIMILARITY - size[text[at]] + 1e-6})
+
+    rare = keep(texts.mapInArrow(rarest, "unit long, a long, class long, size long, most double"), "near-rare")
+    # classes meet first, so that the members of a large one are not paired with each other
+    groups = keep(rare.groupBy("unit", "class").agg(F.min("size").alias("size"), F.max("most").alias("most")), "near-groups")
+    several = groups.groupBy("unit").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("unit")
+    groups = groups.join(several, "unit", "left_semi")
+    as_other = lambda df: df.select("unit", *(F.col(x).alias(f"other_{x}") for x in df.columns if x != "unit"))
+    fits = (F.col("most") >= F.col("other_size")) & (F.col("other_most") >= F.col("size"))
+    met = groups.join(as_other(groups), "unit").where((F.col("class") < F.col("other_class")) & fits).select("unit", "class", "other_class")
+    return keep(met.join(rare, ["unit", "class"]).join(as_other(rare), ["unit", "other_class"]).where(fits)
+                .groupBy(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b"))
+                .agg(F.count(F.lit(1)).alias("votes")), "near-pairs")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Classes of near-duplicate texts: doc_id, class_id, class_size, kept.
 
     Texts whose five-word shingles overlap by 0.8 or more are linked, and linked texts form one
     class, named by its smallest doc_id; that document is the one kept. Letter case and spacing
     are ignored. Null and empty texts are equal to one another. Copies are folded into one
-    representative before any pairing. Within a band's bucket every text is compared with the
-    bucket's smallest and largest id rather than with all others. Rows without a doc_id are not
+    representative before any pairing. Rows without a doc_id are not
     reported; rows that repeat a doc_id are reported once; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -180,19 +258,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = signed.select("doc_id", *same).distinct().join(copies, same).select("doc_id", "node")
     heads = signed.join(copies.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
     rows = keep(heads.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")), "near-bands")
-    ends = (rows.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high"))
+    ends = keep(rows.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high"), "near-ends")
     pairs = keep(rows.join(ends, "band").select("a", F.explode(F.array("low", "high")).alias("b")).where("a != b")
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")), "near-pairs")
+                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")), "near-pairs")
     docs = keep(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "near-texts")
-    # first each text with its likeliest partner; then only pairs that would join two classes
-    best = pairs.groupBy("a").agg(F.max(F.struct("bands", F.negative("b").alias("b"))).alias("top")).select("a", F.negative("top.b").alias("b"))
-    links = keep(_verified(docs, best), "near-links")
+    links = _joined(docs, pairs)
     class_of = connected_components(links)
-    named = lambda df, x: df.join(class_of.select(F.col("node").alias(x), F.col("component").alias(f"class_{x}")), x, "left")
-    apart = named(named(pairs.select("a", "b"), "a"), "b").where(
-        F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    class_of = connected_components(links.union(_verified(docs, apart)))
+    # texts between the two ends of a band have not met; those still in different classes may be similar
+    between = keep(_with_class(rows.join(ends, "band").where("low < a and a < high").select("a", "band"), class_of, "a"), "near-between")
+    mixed = between.groupBy("band").agg(F.min("class_a").alias("x"), F.max("class_a").alias("y")).where("x < y")
+    unmet = keep(between.join(mixed, "band", "left_semi").select(F.col("a").alias("doc_id"), F.col("class_a").alias("class")).distinct(), "near-unmet")
+    if not unmet.isEmpty():
+        texts = keep(_texts_of(docs, unmet.select("doc_id")).join(unmet, "doc_id"), "near-texts")
+        class_of = connected_components(_joined(texts.select("doc_id", "text"), _rare_pairs(texts), links))
     classes = keep(members.join(class_of, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id")), "near-classes")
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return classes.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))

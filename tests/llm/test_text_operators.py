@@ -118,6 +118,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_pairs_within_a_family_of_less_similar_texts(spark):
+    """Made-up texts share one passage (similarity 0.78); each has one partner at 0.82."""
+    tail = lambda name, size: " ".join(f"{name}x{k}" for k in range(size))
+    texts = [(k, f"{sentence(5, 204)} {tail(f'pair{k // 2}', 5)} {tail(f'own{k}', 23)}") for k in range(60)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: k // 2 * 2 for k in range(60)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 102), (102, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

@@ -33,11 +33,11 @@ WORD = re.compile(r"[^\W\d_]+(?:['-][^\W\d_]+)*")
 
 NEAR_WORDS = 3
 NEAR_CHARS = 160
-LEAST_CONTEXTS = 3
+UNSEEN_TEXTS = 2  # texts with a term but without the value that are assumed beyond those counted
 GENERALISE, REMOVE = 0.8, 0.9
 SIFT = 1 << 20
 FOUND = ("doc_id long, spans array<struct<kind:string,start:int,end:int>>, "
-         "near array<struct<entity:long,term:string,start:int,end:int,context:long>>")
+         "near array<struct<entity:long,term:string,start:int,end:int>>")
 
 
 def luhn(digits: str) -> bool:
@@ -76,7 +76,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each personal span, with a hash of the other words there."""
+    """The words around each personal span."""
     out = []
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else kind + NOT_DIGIT.sub("", text[start:end])
@@ -84,13 +84,9 @@ def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         inside = lambda m: not any(a < m.end() and m.start() < b for _, a, b in spans)
         before = [m for m in WORD.finditer(text, low, start) if inside(m)][-NEAR_WORDS:]
         after = [m for m in WORD.finditer(text, end, high) if inside(m)][:NEAR_WORDS]
-        for m in (near := before + after):
-            out.append({"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end(),
-                        "rest": " ".join(x[0].lower() for x in near if x is not m)})
-    if out:
-        for field, name in (("value", "entity"), ("rest", "context")):
-            for row, hashed in zip(out, hash_strings(pa.array([r.pop(field) for r in out])).view(np.int64).tolist()):
-                row[name] = hashed
+        out += [{"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in before + after]
+    for row, hashed in zip(out, hash_strings(pa.array([r.pop("value") for r in out], pa.string())).view(np.int64).tolist()):
+        row["entity"] = hashed
     return out
 
 
@@ -106,7 +102,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch["doc_id"],
             pa.array(as_rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
             pa.array(near, pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int32()),
-                                               ("end", pa.int32()), ("context", pa.int64())])))],
+                                               ("end", pa.int32())])))],
             names=["doc_id", "spans", "near"])
 
 
@@ -141,22 +137,29 @@ def _texts_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .join(terms, "term", "left_semi"))
 
 
+def _further_copies(docs: DataFrame) -> DataFrame:
+    """Ids of documents whose text another document with a smaller id has too."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+
+
 def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Terms that reveal a protected value: entity, term, disclosure.
 
-    `near` has one row per word next to a value: doc_id, entity, term, context. A pair counts only
-    if it was seen among different other words at least three times, so copies of one text prove
-    nothing.
+    `near` has rows of doc_id, entity and a term that keeps it company. Copies of a text count once.
+    A term seen once may be commoner than it looks, so a few more texts with it are assumed: rare
+    terms disclose less in a small corpus, and nearly all of a value's information in a large one.
     """
-    seen = near.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    pairs = keep(seen, "privacy-pairs")
+    copies = keep(_further_copies(docs), "privacy-copies")
+    docs, near = docs.join(copies, "doc_id", "left_anti"), near.join(copies, "doc_id", "left_anti")
+    pairs = keep(near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")), "privacy-pairs")
     if pairs.isEmpty():
         return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
     texts = _texts_per_term(docs, pairs.select("term").distinct())
     of_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
     total = docs.count()
-    share = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
+    share = F.least(F.lit(1.0), F.col("together") / (F.col("texts") + UNSEEN_TEXTS))
     return (pairs.join(texts, "term").join(of_entity, "entity")
             .withColumn("information", -F.log2(F.col("entity_texts") / F.lit(total + 1)))
             .select("entity", "term", (1 + F.log2(share) / F.col("information")).alias("disclosure"))

@@ -207,6 +207,14 @@ def test_personal_data_and_revealing_terms(spark, docs, empty):
     assert privacy.find_personal_data(empty).count() == 0
 
 
+def test_name_beside_an_address_seen_once_is_masked(spark):
+    # made-up person and address, in one text and its copy
+    texts = [(k, sentence(k, 30)) for k in range(400)] + [(k, f"{sentence(7, 9)} Quist jq@made.example {sentence(8, 9)}") for k in (900, 901)]
+    both = spark.createDataFrame(texts, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in privacy.sanitise(both, privacy.find_personal_data(both)).collect()}
+    assert masked[900] == masked[901] == f"{sentence(7, 9)} [term] [email] {sentence(8, 9)}"
+
+
 def test_email_spans_equal_the_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     random = np.random.default_rng(1)

@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Masking them is not
 enough where other words point to the same person: a name that keeps company with one address
-reveals it. The corpus tells how strongly: for a term t near a protected value e, the disclosure is
-PMI(t, e) / IC(e), the share of the value's information that the term carries. From the lower
-threshold on an occurrence is to be generalised, from the upper one on removed.
+reveals it. The corpus tells how strongly: for a term t in texts with a protected value e, the
+disclosure is PMI(t, e) / IC(e), the share of the value's information that the term carries. From
+the lower threshold on, every occurrence in a text with the value is to be generalised, from the
+upper one on removed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 WORD = re.compile(r"[^\W\d_]+(?:['-][^\W\d_]+)*")
 
-NEAR_WORDS = 3
-NEAR_CHARS = 160
 UNSEEN_TEXTS = 2  # texts with a term but without the value that are assumed beyond those counted
 GENERALISE, REMOVE = 0.8, 0.9
 SIFT = 1 << 20
-FOUND = ("doc_id long, spans array<struct<kind:string,start:int,end:int>>, "
-         "near array<struct<entity:long,term:string,start:int,end:int>>")
+FOUND = ("row long, doc_id long, spans array<struct<kind:string,start:int,end:int>>, entities array<long>, "
+         "words array<struct<term:string,start:int,end:int>>")
 
 
 def luhn(digits: str) -> bool:
@@ -75,35 +75,33 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each personal span."""
-    out = []
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind == "email" else kind + NOT_DIGIT.sub("", text[start:end])
-        low, high = max(0, start - NEAR_CHARS), end + NEAR_CHARS
-        inside = lambda m: not any(a < m.end() and m.start() < b for _, a, b in spans)
-        before = [m for m in WORD.finditer(text, low, start) if inside(m)][-NEAR_WORDS:]
-        after = [m for m in WORD.finditer(text, end, high) if inside(m)][:NEAR_WORDS]
-        out += [{"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in before + after]
-    for row, hashed in zip(out, hash_strings(pa.array([r.pop("value") for r in out], pa.string())).view(np.int64).tolist()):
-        row["entity"] = hashed
-    return out
+def _company(text: str, spans: list[tuple[str, int, int]]) -> tuple[list[int], list[dict]]:
+    """Hashes of the distinct personal values of a text, and all words outside them."""
+    values = {text[a:b].lower() if kind == "email" else kind + NOT_DIGIT.sub("", text[a:b]) for kind, a, b in spans}
+    words, at = [], 0
+    for a, b in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
+        words += [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in WORD.finditer(text, at, max(at, a))]
+        at = max(at, b)
+    return hash_strings(pa.array(sorted(values), pa.string())).view(np.int64).tolist(), words
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 40
     for batch in slices(batches):
-        spans, near = [], []
-        digits = pc.match_substring_regex(batch["text"], r"[0-9@]").to_pylist()
-        for text, any_sign in zip(batch["text"].to_numpy(zero_copy_only=False), digits):
+        spans, company = [], []
+        signs = pc.match_substring_regex(batch["text"], r"[0-9@]").to_pylist()
+        for text, any_sign in zip(batch["text"].to_numpy(zero_copy_only=False), signs):
             spans.append(personal_spans(text) if any_sign else [])
-            near.append(_neighbours(text, spans[-1]) if spans[-1] else [])
+            company.append(_company(text, spans[-1]) if spans[-1] else ([], []))
         as_rows = [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in spans]
+        place = [("start", pa.int32()), ("end", pa.int32())]
         yield pa.RecordBatch.from_arrays([
-            batch["doc_id"],
-            pa.array(as_rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-            pa.array(near, pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int32()),
-                                               ("end", pa.int32())])))],
-            names=["doc_id", "spans", "near"])
+            pa.array(np.arange(first, first + batch.num_rows)), batch["doc_id"],
+            pa.array(as_rows, pa.list_(pa.struct([("kind", pa.string()), *place]))),
+            pa.array([e for e, _ in company], pa.list_(pa.int64())),
+            pa.array([w for _, w in company], pa.list_(pa.struct([("term", pa.string()), *place])))],
+            names=["row", "doc_id", "spans", "entities", "words"])
+        first += batch.num_rows
 
 
 def _texts_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -144,20 +142,21 @@ def _further_copies(docs: DataFrame) -> DataFrame:
     return texts.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
+def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
     """Terms that reveal a protected value: entity, term, disclosure.
 
-    `near` has rows of doc_id, entity and a term that keeps it company. Copies of a text count once.
+    `company` has doc_id, the entities of a text and its terms. Copies of a text count once.
     A term seen once may be commoner than it looks, so a few more texts with it are assumed: rare
     terms disclose less in a small corpus, and nearly all of a value's information in a large one.
     """
     copies = keep(_further_copies(docs), "privacy-copies")
-    docs, near = docs.join(copies, "doc_id", "left_anti"), near.join(copies, "doc_id", "left_anti")
-    pairs = keep(near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")), "privacy-pairs")
+    docs, company = docs.join(copies, "doc_id", "left_anti"), company.join(copies, "doc_id", "left_anti")
+    held = company.select("doc_id", F.explode("entities").alias("entity"), "terms")
+    pairs = keep(held.select("doc_id", "entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")), "privacy-pairs")
     if pairs.isEmpty():
         return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
     texts = _texts_per_term(docs, pairs.select("term").distinct())
-    of_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
+    of_entity = held.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
     total = docs.count()
     share = F.least(F.lit(1.0), F.col("together") / (F.col("texts") + UNSEEN_TEXTS))
     return (pairs.join(texts, "term").join(of_entity, "entity")
@@ -174,12 +173,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     repeat a doc_id are reported each time.
     """
     found = keep(docs.select("doc_id", "text").mapInArrow(_scan, FOUND), "privacy-found")
-    near = found.select("doc_id", F.inline("near"))
-    terms = keep(disclosing_terms(docs, near), "privacy-terms")
+    holders = found.where(F.size("entities") > 0)
+    terms = keep(disclosing_terms(docs, holders.select("doc_id", "entities", F.array_distinct("words.term").alias("terms"))), "privacy-terms")
     kind = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("kind")
-    added = (near.join(terms, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(kind, "start", "end"))).alias("added")))
-    return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
+    telling = (holders.select("row", F.explode("entities").alias("entity")).join(terms, "entity")
+               .groupBy("row", "term").agg(F.max("disclosure").alias("disclosure")))
+    added = (holders.select("row", F.inline("words")).join(telling, ["row", "term"])
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(kind, "start", "end"))).alias("added")))
+    return found.select("row", "doc_id", "spans").join(added, "row", "left").select(
         "doc_id", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
 
 

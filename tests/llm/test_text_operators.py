@@ -215,6 +215,14 @@ def test_name_beside_an_address_seen_once_is_masked(spark):
     assert masked[900] == masked[901] == f"{sentence(7, 9)} [term] [email] {sentence(8, 9)}"
 
 
+def test_every_mention_of_a_revealing_name_is_masked(spark):
+    # made-up person and address, far apart
+    text = f"Quist {sentence(7, 40)} jq@made.example {sentence(8, 40)} quist"
+    both = spark.createDataFrame([*((k, sentence(k, 30)) for k in range(400)), (900, text)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in privacy.sanitise(both, privacy.find_personal_data(both)).collect()}
+    assert masked[900] == f"[term] {sentence(7, 40)} [email] {sentence(8, 40)} [term]"
+
+
 def test_email_spans_equal_the_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     random = np.random.default_rng(1)

@@ -8,6 +8,7 @@ profile lacks counts as the longest possible way off. The nearest profile names
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +27,12 @@ COUNT_SLICE = 1 << 20
 
 
 def _letter_codes() -> np.ndarray:
-    """Per character below 65536 a code: 1 for anything but a letter, else from 2 up.
+    """Per character a code: 1 for anything but a letter, else from 2 up.
 
     The first 2,048 characters (Latin, Greek, Cyrillic, ...) have codes of their own.
     """
-    codes = np.ones(1 << 16, np.uint64)
-    letters = np.array([chr(c).isalpha() for c in range(1 << 16)])
+    codes = np.ones(sys.maxunicode + 1, np.uint64)
+    letters = np.array([chr(c).isalpha() for c in range(len(codes))])
     at = np.flatnonzero(letters)
     codes[at] = np.where(at < 2048, at + 2, 2050 + at % 2046)
     return codes
@@ -46,8 +47,7 @@ def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     size = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
     joined = "\n".join(texts.to_pylist()) + "\n"
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = CODES[np.minimum(points, 0xFFFF)]
-    codes[points > 0xFFFF] = 1
+    codes = CODES[points]
     text = np.repeat(np.arange(len(size), dtype=np.uint64), size) << np.uint64(3 * CODE_BITS)
     keep = np.ones(len(codes), bool)  # one boundary between words, whatever stands there
     keep[1:] = (codes[1:] != 1) | (codes[:-1] != 1)

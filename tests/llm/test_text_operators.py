@@ -243,6 +243,11 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(asked, language.learn_profiles(empty)).collect()} == {"und"}
 
 
+def test_letters_beyond_the_basic_plane_count():
+    texts = pa.array(["\U0001E900\U0001E901 \U0001E902", "\U00010330\U00010331", "\U00020000", "\U0001F44D 12"], pa.large_string())
+    assert language.count_ngrams(texts)[3].tolist() == [True, True, True, False]
+
+
 def test_quality_model_orders_grades(spark, docs, empty):
     text = lambda grade, k: ["SPAM!! " * 20, sentence(k, 20) + " MEH", sentence(k, 30)][grade]
     rated = spark.createDataFrame([(k, text(k % 3, k), None, None, None) for k in range(90)], SCHEMA)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.store import read_documents
+from meterloom.llm.store import keep, read_documents
 from meterloom.llm.vectors import as_matrix, whole_vectors
 
 SCALE = 64
@@ -122,8 +122,17 @@ def _summed_products(rows: DataFrame, prepare, kind: str) -> np.ndarray:
 def fit_whitening(rows: DataFrame, components: int = COMPONENTS) -> Whitening:
     """Fit to `x`, lists of whole numbers of one length. Components without variance are left out, so
     there are none for fewer than two different vectors."""
-    sums = (rows.select(F.posexplode("x").alias("at", "entry")).groupBy("at")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("entry").cast("decimal(20,0)")).alias("total")).orderBy("at").collect())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                total = as_matrix(batch["x"]).sum(axis=0)
+                yield pa.RecordBatch.from_pydict({
+                    "at": np.arange(len(total), dtype=np.int32), "n": np.full(len(total), batch.num_rows),
+                    "total": pa.array(total).cast(pa.decimal128(38, 0))})
+
+    sums = (rows.select("x").mapInArrow(add_up, "at int, n long, total decimal(38,0)").groupBy("at")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total")).orderBy("at").collect())
     n, totals = (sums[0]["n"] if sums else 0), [int(r["total"]) for r in sums]
     centre = np.array([(2 * t + n) // (2 * n) for t in totals], np.int64)
     rest = np.array([t - n * int(c) for t, c in zip(totals, centre)], np.int64)
@@ -177,7 +186,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     non-finite entry take no part, and neither do those of another than the commonest length. Equal
     vectors get equal rows. With fewer than two different vectors there is no component and no row.
     """
-    rows = commonest_length(whole_vectors(read_documents(spark, folder, "embeddings"), SCALE, ENTRY_LIMIT))
+    rows = commonest_length(keep(whole_vectors(read_documents(spark, folder, "embeddings"), SCALE, ENTRY_LIMIT), "whitening-vectors"))
     model = fit_whitening(rows)
     error = identity_error(rows, model)
     explained = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")

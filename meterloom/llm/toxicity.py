@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms whose use differs between toxic and clean labelled texts.
-A text's nearest examples by cosine vote on its label, weighted by their similarity, and are
-returned as evidence. The search is exact: examples lie in blocks, each term knows its highest
-weight in every block, and a block is read only while the sum of those can still beat the worst
-neighbour found so far.
+Texts are TF-IDF vectors over all terms of the labelled examples; terms whose use differs between
+toxic and clean examples weigh more. A text's nearest examples by cosine vote on its label, weighted by
+their similarity, and are returned as evidence. The search is exact: similar examples lie together in
+blocks, each term knows its highest weight in every block that has it, and a block is read only if
+the sum of those can beat the worst neighbour of the most promising blocks.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from meterloom.llm.store import read_documents
 from meterloom.llm.words import Words, hash_strings, slices, split
 
-NEIGHBOURS = 25
-MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_096
-LEAST_CONTRAST = 5.0  # standard deviations between a term's use in toxic and in clean texts
-BLOCK = 128
+NEIGHBOURS = 15
+MAX_EXAMPLES = 2_048
+CONTRAST = 8.0  # standard deviations between toxic and clean use at which a term has half its full weight
+LEAST_WEIGHT = 0.02  # of a term used alike in both
+BLOCK = 64
+FIRST_BLOCKS = 4
 MARKS = ".,;:!?\"'()[]*#%&$"
 
 
@@ -35,147 +36,145 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashed, at[words.codes]
 
 
+def _count_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, number of the term, count) in text order, and the hash of each numbered term."""
+    hashed, at = _terms(words)
+    width = max(1, len(hashed))
+    keys, count = np.unique(words.text_of_word() * np.int64(width) + at, return_counts=True)
+    return keys // width, keys % width, count, hashed
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """begin[0] .. end[0] - 1, begin[1] .. end[1] - 1, and so on."""
+    size = end - begin
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class ExampleIndex:
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, examples: pd.DataFrame, neighbours: int = NEIGHBOURS):
-        """`terms` are ascending term hashes; `examples` has doc_id, toxic, terms, counts."""
-        self.terms, self.idf, self.neighbours = terms, idf, neighbours
-        vectors = [self.weigh(np.frombuffer(t, np.int32), np.frombuffer(c, np.int32)) for t, c in zip(examples["terms"], examples["counts"])]
-        filled = np.array([len(t) > 0 for t, _ in vectors], bool)
-        toxic = examples["toxic"].to_numpy(float)
-        share = lambda x: (x.sum() + 0.5 * toxic.mean() if len(toxic) else 0.0) / (len(x) + 0.5)
-        self.without_terms = share(toxic[~filled]) if len(toxic) else 0.0
-        self.ids, self.toxic = examples["doc_id"].to_numpy(np.int64)[filled], toxic[filled]
-        vectors = [v for v, ok in zip(vectors, filled) if ok]
-        blocks = len(vectors) // BLOCK + 1
-        term = np.concatenate([np.zeros(0, np.int64), *[t for t, _ in vectors]]).astype(np.int64)
-        weight = np.concatenate([np.zeros(0), *[w for _, w in vectors]])
-        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors]).astype(np.int64)
+    def __init__(self, examples: pd.DataFrame, neighbours: int = NEIGHBOURS):
+        """`examples` has doc_id, toxic (0 or 1), terms (hashes) and counts, both as arrays."""
+        self.neighbours = neighbours
+        toxic, size = examples["toxic"].to_numpy(float), examples["terms"].map(len).to_numpy(np.int64)
+        self.rate = toxic.mean() if len(toxic) else 0.0
+        # texts without a known term: the rate among such examples, drawn towards the general one
+        self.without_terms = (toxic[size == 0].sum() + 0.5 * self.rate) / ((size == 0).sum() + 0.5)
+        gather = lambda name, kind: np.concatenate([np.zeros(0, kind), *examples[name]]).astype(kind)
+        example = np.repeat(np.arange(len(examples)), size)
+        self.terms, term = np.unique(gather("terms", np.uint64), return_inverse=True)
+        self.value = self._value_of_terms(term, example, toxic)
+        weight = (1 + np.log(gather("counts", np.float64))) * self.value[term]
+        weight = weight / np.sqrt(np.maximum(np.bincount(example, weight**2, minlength=len(examples)), 1e-24))[example]
+        # examples with the same weightiest term become neighbours in a block
+        leading = np.zeros(len(examples), np.int64)
+        order = np.lexsort((weight, example))
+        last = np.flatnonzero(np.diff(example[order], append=-1))
+        leading[example[order][last]] = term[order][last]
+        place = np.lexsort((np.arange(len(examples)), leading, -toxic))
+        self.ids, self.toxic = examples["doc_id"].to_numpy(np.int64)[place], toxic[place]
+        example = np.argsort(place)[example]
         order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        cell = term[order] * blocks + self.example // BLOCK
-        self.begins = np.searchsorted(cell, np.arange(len(terms) * blocks + 1)).astype(np.int64)
-        self.highest = np.zeros(len(terms) * blocks)
-        np.maximum.at(self.highest, cell, self.weight)
-        self.highest, self.blocks = self.highest.reshape(len(terms), blocks), blocks
-
-    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weight = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weight / max(np.sqrt((weight**2).sum()), 1e-12)
-
-    def _read(self, terms: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(example, cosine) of the blocks' examples that share a term."""
-        cell = (terms[:, None] * self.blocks + blocks).ravel()
-        size = self.begins[cell + 1] - self.begins[cell]
-        at = np.repeat(self.begins[cell] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        moved = (np.arange(len(blocks)) - blocks) * BLOCK  # the blocks side by side
-        place = self.example[at] + np.repeat(np.tile(moved, len(terms)), size)
-        total = np.bincount(place, np.repeat(np.repeat(weight, len(blocks)), size) * self.weight[at], minlength=len(blocks) * BLOCK)
-        hit = np.flatnonzero(total)
-        return hit - moved[hit // BLOCK], total[hit]
-
-    def nearest(self, terms: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.example, self.weight, term = example[order].astype(np.int32), weight[order].astype(np.float32), term[order]
+        # one cell per term and block that has it
+        cell = term * np.int64(len(examples) // BLOCK + 1) + self.example // BLOCK
+        begin = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.begin = np.append(begin, len(cell)).astype(np.int64)
+        self.block = (self.example[begin] // BLOCK).astype(np.int32)
+        self.highest = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
+        self.cells = np.searchsorted(term[begin], np.arange(len(self.terms) + 1))
+
+    def _value_of_terms(self, term: np.ndarray, example: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Inverse document frequency times a factor for how differently toxic and clean examples use a term."""
+        texts = np.bincount(term, minlength=len(self.terms))
+        in_toxic = np.bincount(term, toxic[example], minlength=len(self.terms))
+        spread = np.sqrt(texts * self.rate * (1 - self.rate) * (1 - texts / (len(toxic) + 1)) + 1e-9)
+        contrast = np.maximum(np.abs(in_toxic - texts * self.rate) - 1, 0) / spread
+        return np.log((len(toxic) + 1) / texts) * (LEAST_WEIGHT + contrast**2 / (contrast**2 + CONTRAST**2))
+
+    def _read(self, cells: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(example, cosine) of the examples in the cells."""
+        begin, end = self.begin[cells], self.begin[cells + 1]
+        at = _ranges(begin, end)
+        total = np.bincount(self.example[at], np.repeat(weight, end - begin) * self.weight[at])
+        found = np.flatnonzero(total)
+        return found, total[found]
+
+    def _best(self, found: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(found) > self.neighbours:
+            near = score >= np.partition(score, -self.neighbours)[-self.neighbours] - 1e-9
+            found, score = found[near], score[near]
+        best = np.lexsort((found, -score.round(9)))[:self.neighbours]
+        return found[best], score[best]
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(example, cosine) of the nearest examples, best first; ties in example order."""
-        most = weight @ self.highest[terms]
-        order = np.argsort(-most, kind="stable")
-        found, score = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 8
-        while at < len(order):
-            worst = score[-1] if len(score) == self.neighbours else 0.0
-            blocks = order[at:at + step]
-            blocks = blocks[(most[blocks] > 0) & (most[blocks] >= worst - 1e-12)]
-            if not len(blocks):
-                break
-            more, gain = self._read(terms, weight, blocks)
-            found, score = np.concatenate([found, more]), np.concatenate([score, gain])
-            best = np.lexsort((found, -score.round(12)))[:self.neighbours]
-            found, score = found[best], score[best]
-            at, step = at + step, 2 * step
+        weight = (1 + np.log(counts)) * self.value[terms]
+        weight = weight / max(np.sqrt((weight**2).sum()), 1e-12)
+        begin, end = self.cells[terms], self.cells[terms + 1]
+        cells, weight = _ranges(begin, end), np.repeat(weight, end - begin)
+        block = self.block[cells]
+        most = np.bincount(block, weight * self.highest[cells])
+        first = np.zeros(len(most), bool)
+        first[np.argsort(-most, kind="stable")[:FIRST_BLOCKS]] = True
+        here = first[block]
+        found, score = self._best(*self._read(cells[here], weight[here]))
+        worst = score[-1] if len(score) == self.neighbours else 0.0
+        here = (~first & (most >= worst - 1e-6))[block]
+        if here.any():
+            more, gain = self._read(cells[here], weight[here])
+            found, score = self._best(np.concatenate([found, more]), np.concatenate([score, gain]))
         return found, score
 
-    def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, term, count) of the index's terms in each text."""
-        hashed, at = _terms(words)
-        place = np.minimum(np.searchsorted(self.terms, hashed), max(len(self.terms) - 1, 0))
-        known = self.terms[place] == hashed if len(self.terms) else np.zeros(len(hashed), bool)
-        here = known[at]
-        keys, count = np.unique(words.text_of_word()[here] * MAX_TERMS + place[at[here]], return_counts=True)
-        return keys // MAX_TERMS, keys % MAX_TERMS, count
-
     def vote(self, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
         """Per text the score and the ids of its nearest examples."""
-        text, term, count = self.vectors(words)
+        text, term, count, hashed = _count_terms(words)
+        place = np.minimum(np.searchsorted(self.terms, hashed), max(len(self.terms) - 1, 0))
+        known = (self.terms[place] == hashed if len(self.terms) else np.zeros(len(hashed), bool))[term]
+        text, term, count = text[known], place[term[known]], count[known]
         cut = np.searchsorted(text, np.arange(len(words.offsets)))
         score, evidence = np.full(len(cut) - 1, self.without_terms), [np.zeros(0, np.int64)] * (len(cut) - 1)
-        known: dict[bytes, tuple] = {}
+        seen: dict[bytes, tuple] = {}
         for k in np.flatnonzero(np.diff(cut)):
             span = slice(cut[k], cut[k + 1])
             key = term[span].tobytes() + count[span].tobytes()
-            if key not in known:
-                found, near = self.nearest(*self.weigh(term[span], count[span]))
+            if key not in seen:
+                found, near = self.nearest(term[span], count[span])
                 # half a vote for the base rate keeps scores of few or distant neighbours moderate
-                rate = self.toxic.mean() if len(self.toxic) else 0.0
-                known[key] = (near @ self.toxic[found] + 0.5 * rate) / (near.sum() + 0.5), self.ids[found]
-            score[k], evidence[k] = known[key]
+                seen[key] = (near @ self.toxic[found] + 0.5 * self.rate) / (near.sum() + 0.5), self.ids[found]
+            score[k], evidence[k] = seen[key]
         return np.clip(score, 0, 1), evidence
 
 
-def _term_contrast(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and inverse document frequency of the terms that tell toxic from clean texts best."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = split(batch["text"])
-            hashed, at = _terms(words)
-            seen = np.unique(words.text_of_word() * np.int64(max(1, len(hashed))) + at)
-            toxic = np.asarray(batch["toxic"], float)[seen // max(1, len(hashed))]
-            seen = seen % max(1, len(hashed))
-            yield pa.RecordBatch.from_pydict({
-                "term": hashed.view(np.int64), "texts": np.bincount(seen, minlength=len(hashed)),
-                "toxic": np.bincount(seen, toxic, minlength=len(hashed)).astype(np.int64)})
-
-    total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    rate = toxic / max(total, 1)
-    terms = (examples.select("text", "toxic").mapInArrow(tally, "term long, texts long, toxic long")
-             .groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-             .withColumn("contrast", F.abs(F.col("toxic") - F.col("texts") * rate)
-                         / F.sqrt(F.col("texts") * rate * (1 - rate) * (1 - F.col("texts") / (total + 1)) + 1e-9))
-             .where((F.col("texts") >= 5) & (F.col("contrast") >= LEAST_CONTRAST))
-             .orderBy(F.desc("contrast"), "term").limit(max_terms).toPandas())
-    hashed = terms["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashed)
-    return hashed[order], np.log((total + 1) / terms["texts"].to_numpy(float))[order]
-
-
-def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ExampleIndex:
+def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index labelled texts (`labels`: doc_id, toxic 0 or 1).
 
-    Terms are chosen by counts over all labelled texts. The examples themselves are at most
-    `max_examples` texts, taken by a hash of their id, so the index has a bounded size.
+    The examples are at most `max_examples` labelled documents, taken by a hash of their id; term
+    statistics come from them as well, so what is learned has a bounded size. A document labelled both
+    ways counts as toxic. Of several texts with one doc_id the first in order is taken.
     """
-    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    examples = docs.select("doc_id", "text").join(labels, "doc_id")
-    terms, idf = _term_contrast(examples, max_terms)
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    blank = ExampleIndex(terms, idf, pd.DataFrame({"doc_id": [], "toxic": [], "terms": [], "counts": []}))
+    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, term, count = blank.vectors(split(batch["text"]))
+            text, term, count, hashed = _count_terms(split(batch["text"]))
             cut = np.searchsorted(text, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "toxic": batch["toxic"].cast(pa.int32()),
-                "terms": [term[a:b].astype(np.int32).tobytes() for a, b in zip(cut, cut[1:])],
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"],
+                "terms": [hashed[term[a:b]].tobytes() for a, b in zip(cut, cut[1:])],
                 "counts": [count[a:b].astype(np.int32).tobytes() for a, b in zip(cut, cut[1:])]})
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
-            .mapInArrow(extract, "doc_id long, toxic int, terms binary, counts binary").toPandas())
-    return ExampleIndex(terms, idf, rows.sort_values("doc_id", ignore_index=True))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    rows = texts.mapInArrow(extract, "doc_id long, toxic int, terms binary, counts binary").toPandas()
+    for name, kind in (("terms", np.uint64), ("counts", np.int32)):
+        rows[name] = [np.frombuffer(x, kind) for x in rows[name]]
+    return ExampleIndex(rows.sort_values("doc_id", ignore_index=True))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Per document: doc_id, score, neighbours (ids of the nearest examples, best first).
 
-    Null, empty and other texts without a telling term get the rate of toxic examples without one.
+    Null, empty and other texts without a term of any example get the rate of toxic examples without terms.
     Repeated rows get equal scores. Without any labels all scores are 0.
     """
 

@@ -118,6 +118,24 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_crowded_classes_meet_as_a_whole(spark, monkeypatch):
+    """Members of two large classes are not paired with each other, whether the classes join or not."""
+    common, left, right = sentence(70, 150), sentence(71, 60), sentence(72, 60)
+    edited = lambda text, k: " ".join(w if i != k else f"edit{k}" for i, w in enumerate(text.split()))
+    apart = [(f"{edited(common, k)} {end}") for end in (left, right) for k in range(40)]
+    texts = spark.createDataFrame([(k, t, k // 40) for k, t in enumerate(apart)], "doc_id long, text string, class long")
+    nothing = connected_components(spark.createDataFrame([], "a long, b long"))
+    compared = []
+    verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda docs, pairs: compared.append(pairs.count()) or verified(docs, pairs))
+    assert near_dedup._join_crowded(texts, nothing).count() == 0
+    assert sum(compared) <= 1
+    compared.clear()
+    near = spark.createDataFrame([(k, f"{edited(common, k)} {left}", k % 2) for k in range(80)], "doc_id long, text string, class long")
+    assert {tuple(r) for r in near_dedup._join_crowded(near, nothing).collect()} == {(1, 0)}
+    assert sum(compared) <= 1
+
+
 def test_near_pairs_within_a_family_of_less_similar_texts(spark):
     """Made-up texts share one passage (similarity 0.78); each has one partner at 0.82."""
     tail = lambda name, size: " ".join(f"{name}x{k}" for k in range(size))
@@ -270,12 +288,18 @@ def test_toxic_neighbours_match_brute_force(spark, docs, empty):
     assert min(scores[k] for k in range(0, 400, 4)) > 0.5 > max(v for k, v in scores.items() if k % 4)
     random = np.random.default_rng(3)
     dense = np.zeros((len(index.ids), len(index.terms)))
-    term = np.searchsorted(index.begins, np.arange(len(index.weight)), "right") - 1
-    dense[index.example, term // index.blocks] = index.weight
+    cell = np.searchsorted(index.begin, np.arange(len(index.weight)), "right") - 1
+    dense[index.example, np.searchsorted(index.cells, cell, "right") - 1] = index.weight
+    np.testing.assert_allclose((dense**2).sum(axis=1), 1, rtol=1e-5)
     for _ in range(20):
-        asked = index.weigh(np.arange(len(index.terms)), random.integers(1, 9, len(index.terms)))[1]
-        best = np.sort(dense @ asked)[::-1][:index.neighbours]
-        np.testing.assert_allclose(index.nearest(np.arange(len(index.terms)), asked)[1], best)
+        terms = np.sort(random.choice(len(index.terms), 12, replace=False))
+        counts = random.integers(1, 9, 12)
+        asked = (1 + np.log(counts)) * index.value[terms]
+        best = np.sort(dense[:, terms] @ (asked / np.sqrt((asked**2).sum())))[::-1][:index.neighbours]
+        found, cosine = index.nearest(terms, counts)
+        np.testing.assert_allclose(np.pad(cosine, (0, len(best) - len(cosine))), best, atol=1e-6)
+    conflicting = spark.createDataFrame([(k, k % 2) for k in range(20)] + [(k, 1) for k in range(20)], "doc_id long, toxic int")
+    assert toxicity.learn_examples(learned, conflicting).toxic.tolist() == [1.0] * 20
     nothing = toxicity.learn_examples(empty, empty.select("doc_id", F.lit(1).alias("toxic")))
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
@@ -315,3 +339,28 @@ def test_predictive_probabilities_sum_to_one():
 
 def test_checksum_columns(docs):
     assert packing.piece_table(docs, tokenizer_path()).where("doc_id = 0").first().ids_crc32 == zlib.crc32(np.array([2], "<u4").tobytes())
+
+
+def test_pipeline_keeps_clean_documents_and_packs_each_once(spark, scratch):
+    """All stages together, over made-up rows with nulls, copies and rejected texts; then over no rows."""
+    import corpus_pipeline
+
+    poor = "SPAM!! click " * 12
+    good = [(k, sentence(k, 60)) for k in range(40)]
+    passage = sentence(900, 40)
+    edited = good[3][1].replace(good[3][1].split()[30], "changed", 1)
+    other = [(100, None), (101, ""), (102, good[0][1].upper()), (103, edited), (104, f"{sentence(901, 30)} {passage} {sentence(902, 30)}")]
+    docs = good + other + [(200 + k, poor + sentence(k, 3)) for k in range(40)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    write = lambda folder, name, rows, kind: spark.createDataFrame(rows, kind).write.parquet(f"{scratch}/{folder}/{name}.parquet")
+    for folder, rows in (("some", docs), ("none", [])):
+        write(folder, "documents", [(k, t, None, "made-up", None) for k, t in rows], schema)
+        write(folder, "labels", [(k, int(k < 200), 0) for k, _ in rows], "doc_id long, quality int, toxic int")
+        write(folder, "benchmark", [(1, passage), (2, None)], "item_id long, text string")
+    pieces = corpus_pipeline.run(spark, f"{scratch}/some").collect()
+    kept = {r.doc_id for r in pieces}
+    assert {k for k, _ in good} - {0, 3, 102, 103} <= kept
+    assert len(kept & {0, 102}) == 1 and len(kept & {3, 103}) == 1
+    assert not kept & {104, *range(200, 240)}
+    assert sum(r.length for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0

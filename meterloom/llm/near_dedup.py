@@ -6,7 +6,8 @@ a level and count only up to the shingle's weight. A signature component keeps t
 point that falls to it, so two texts agree on a component with exactly their weighted Jaccard
 similarity. Bands of components propose pairs; the multisets of proposed pairs are then compared
 in full, and linked texts form a class. A band shared by many texts proposes only pairs with two of
-them; the others are paired by their rarest shingles, of which texts so similar must share one.
+them; the others are paired by their rarest shingles, of which texts so similar must share one. There,
+classes meet before their members do, and a member only meets the classes that it may have a link to.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.components import connected_components
-from meterloom.llm.store import keep, read_documents
+from meterloom.llm.components import connected_components, join_components, with_component
+from meterloom.llm.store import keep_for_joins as keep, read_documents
 from meterloom.llm.words import Words, as_texts, hash_strings, mix, slices, split
 
 SHINGLE_WORDS = 5
@@ -165,22 +166,15 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(choose, docs.schema)
 
 
-def _joined(docs: DataFrame, pairs: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """`links` and those that `pairs` (a, b, votes) add to them: first each text with its likeliest
-    partner, then only pairs that would join two classes."""
+def _joined(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Classes that `pairs` (a, b, votes) make: first each text with its likeliest partner, then only
+    pairs that would join two classes."""
     best = keep(pairs.groupBy("a").agg(F.max(F.struct("votes", F.negative("b").alias("b"))).alias("top"))
                 .select("a", F.negative("top.b").alias("b")), "near-best")
-    found = _verified(docs, best)
-    links = keep(found if links is None else links.union(found), "near-links")
-    class_of = connected_components(links)
-    apart = _with_class(_with_class(pairs.select("a", "b"), class_of, "a"), class_of, "b")
-    apart = apart.where("class_a != class_b").select("a", "b").join(best, ["a", "b"], "left_anti")
-    return keep(links.union(_verified(docs, apart)), "near-links")
-
-
-def _with_class(df: DataFrame, class_of: DataFrame, x: str) -> DataFrame:
-    named = class_of.select(F.col("node").alias(x), F.col("component").alias("named"))
-    return df.join(named, x, "left").withColumn(f"class_{x}", F.coalesce("named", x)).drop("named")
+    class_of = connected_components(_verified(docs, best))
+    apart = with_component(with_component(pairs.select("a", "b"), class_of, "a", "x"), class_of, "b", "y")
+    apart = apart.where("x != y").select("a", "b").join(best, ["a", "b"], "left_anti")
+    return join_components(class_of, _verified(docs, apart))
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -190,8 +184,8 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(text, count), mix(np.repeat(item, count) + GOLDEN * nth.astype(np.uint64))
 
 
-def _rare_pairs(texts: DataFrame) -> DataFrame:
-    """Every pair of similar texts from different classes, and some less similar ones: a, b, votes.
+def _facing(texts: DataFrame) -> DataFrame:
+    """Members that may be similar to a text of another class: unit, a, class, other_class, size, most.
 
     `texts` has doc_id, text and class. All units are put in one order, rare ones first. If the first
     unit that two texts share has `left` units of a text from it on, they share at most that many, so
@@ -230,16 +224,48 @@ def _rare_pairs(texts: DataFrame) -> DataFrame:
                 "most": left[at] * (1 + SIMILARITY) / SIMILARITY - size[text[at]] + 1e-6})
 
     rare = keep(texts.mapInArrow(rarest, "unit long, a long, class long, size long, most double"), "near-rare")
-    # classes meet first, so that the members of a large one are not paired with each other
-    groups = keep(rare.groupBy("unit", "class").agg(F.min("size").alias("size"), F.max("most").alias("most")), "near-groups")
-    several = groups.groupBy("unit").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("unit")
-    groups = groups.join(several, "unit", "left_semi")
-    as_other = lambda df: df.select("unit", *(F.col(x).alias(f"other_{x}") for x in df.columns if x != "unit"))
+    # a member meets whole classes, not their members
+    classes = rare.groupBy("unit", F.col("class").alias("other_class")).agg(F.min("size").alias("other_size"), F.max("most").alias("other_most"))
+    fits = (F.col("class") != F.col("other_class")) & (F.col("most") >= F.col("other_size")) & (F.col("other_most") >= F.col("size"))
+    return keep(rare.join(classes, "unit").where(fits).select(rare.columns + ["other_class"]), "near-facing")
+
+
+def _within_reach(texts: DataFrame, facing: DataFrame) -> DataFrame:
+    """The rows of `facing` whose text shares enough units with the other class as a whole."""
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            text, unit = _units(batch["text"])
+            yield pa.RecordBatch.from_pydict({
+                "a": batch["doc_id"].take(pa.array(text)), "class": batch["class"].take(pa.array(text)), "unit": unit.view(np.int64)})
+
+    meets = facing.select("a", "other_class", "size").distinct()
+    involved = texts.join(facing.select(F.col("other_class").alias("class")).distinct(), "class", "left_semi")
+    held = keep(involved.select("doc_id", "text", "class").mapInArrow(units, "a long, class long, unit long"), "near-units")
+    of_class = held.select(F.col("class").alias("other_class"), "unit").distinct()
+    near = (meets.join(held.select("a", "unit"), "a").join(of_class, ["other_class", "unit"]).groupBy("a", "other_class", "size")
+            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= SIMILARITY * F.col("size") - 1e-6))
+    return facing.join(near.select("a", "other_class"), ["a", "other_class"], "left_semi")
+
+
+def _met(facing: DataFrame) -> DataFrame:
+    """Pairs of members that face each other's class: unit, class, other_class, a, b."""
+    other = facing.select("unit", F.col("class").alias("other_class"), F.col("other_class").alias("class"), F.col("a").alias("b"),
+                          F.col("size").alias("other_size"), F.col("most").alias("other_most"))
     fits = (F.col("most") >= F.col("other_size")) & (F.col("other_most") >= F.col("size"))
-    met = groups.join(as_other(groups), "unit").where((F.col("class") < F.col("other_class")) & fits).select("unit", "class", "other_class")
-    return keep(met.join(rare, ["unit", "class"]).join(as_other(rare), ["unit", "other_class"]).where(fits)
-                .groupBy(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b"))
-                .agg(F.count(F.lit(1)).alias("votes")), "near-pairs")
+    return facing.where("class < other_class").join(other, ["unit", "class", "other_class"]).where(fits).select("unit", "class", "other_class", "a", "b")
+
+
+def _join_crowded(texts: DataFrame, class_of: DataFrame) -> DataFrame:
+    """`class_of` after all links between the classes of `texts` (doc_id, text, class)."""
+    facing = _facing(texts)
+    # one pair of each two classes is often enough to join them
+    first = facing.groupBy("unit", "class", "other_class").agg(F.min(F.struct("a", "size", "most")).alias("one")).select("unit", "class", "other_class", "one.*")
+    pairs = _met(first).groupBy("class", "other_class").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+    class_of = join_components(class_of, _verified(texts, pairs))
+    apart = with_component(with_component(facing, class_of, "class", "x"), class_of, "other_class", "y").where("x != y")
+    pairs = _met(_within_reach(texts, keep(apart.select(facing.columns), "near-facing"))).select("a", "b").distinct()
+    return join_components(class_of, _verified(texts, pairs))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -263,15 +289,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")), "near-pairs")
     docs = keep(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "near-texts")
-    links = _joined(docs, pairs)
-    class_of = connected_components(links)
+    class_of = _joined(docs, pairs)
     # texts between the two ends of a band have not met; those still in different classes may be similar
-    between = keep(_with_class(rows.join(ends, "band").where("low < a and a < high").select("a", "band"), class_of, "a"), "near-between")
-    mixed = between.groupBy("band").agg(F.min("class_a").alias("x"), F.max("class_a").alias("y")).where("x < y")
-    unmet = keep(between.join(mixed, "band", "left_semi").select(F.col("a").alias("doc_id"), F.col("class_a").alias("class")).distinct(), "near-unmet")
+    between = keep(with_component(rows.join(ends, "band").where("low < a and a < high").select("a", "band"), class_of, "a", "class"), "near-between")
+    mixed = between.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
+    unmet = keep(between.join(mixed, "band", "left_semi").select(F.col("a").alias("doc_id"), "class").distinct(), "near-unmet")
     if not unmet.isEmpty():
-        texts = keep(_texts_of(docs, unmet.select("doc_id")).join(unmet, "doc_id"), "near-texts")
-        class_of = connected_components(_joined(texts.select("doc_id", "text"), _rare_pairs(texts), links))
+        class_of = _join_crowded(keep(_texts_of(docs, unmet.select("doc_id")).join(unmet, "doc_id"), "near-texts"), class_of)
     classes = keep(members.join(class_of, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id")), "near-classes")
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return classes.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))

@@ -19,3 +19,11 @@ def keep(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_for_joins(df: DataFrame, purpose: str) -> DataFrame:
+    """`keep`, but written at full size: Spark takes a table's size on disk for its size in memory, and
+    would broadcast large tables that compress well."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from meterloom.llm.exact_dedup import drop_exact_copies
 from meterloom.llm.near_dedup import drop_near_copies
 from meterloom.llm.packing import piece_table
 from meterloom.llm.quality import grades_from_labels, select_documents, train
-from meterloom.llm.store import keep, read_documents
+from meterloom.llm.store import keep_for_joins, read_documents
 from meterloom.llm.tokens import tokenizer_path
 
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the `documents` table; each result is written and read back."""
     docs = read_documents(spark, folder)
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, folder), f"pipeline/{name.replace(' ', '-')}")
+        docs = keep_for_joins(stage(spark, docs, folder), f"pipeline/{name.replace(' ', '-')}")
     return docs

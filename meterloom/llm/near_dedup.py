@@ -129,18 +129,22 @@ def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.where(total > 0, common / np.maximum(total, 1), 1.0)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts overlap by the least similarity or more."""
+def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the `similarity` of their texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
-            alike = overlap(batch["text"], as_texts(batch["other"])) >= SIMILARITY
-            yield pa.RecordBatch.from_pydict({x: batch[x].filter(pa.array(alike)) for x in ("a", "b")})
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "similarity": overlap(batch["text"], as_texts(batch["other"]))})
 
     texts = docs.select("doc_id", "text")
     return (pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, similarity double"))
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts overlap by the least similarity or more."""
+    return _compared(docs, pairs).where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -230,41 +234,32 @@ def _facing(texts: DataFrame) -> DataFrame:
     return keep(rare.join(classes, "unit").where(fits).select(rare.columns + ["other_class"]), "near-facing")
 
 
-def _within_reach(texts: DataFrame, facing: DataFrame) -> DataFrame:
-    """The rows of `facing` whose text shares enough units with the other class as a whole."""
-
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            text, unit = _units(batch["text"])
-            yield pa.RecordBatch.from_pydict({
-                "a": batch["doc_id"].take(pa.array(text)), "class": batch["class"].take(pa.array(text)), "unit": unit.view(np.int64)})
-
-    meets = facing.select("a", "other_class", "size").distinct()
-    involved = texts.join(facing.select(F.col("other_class").alias("class")).distinct(), "class", "left_semi")
-    held = keep(involved.select("doc_id", "text", "class").mapInArrow(units, "a long, class long, unit long"), "near-units")
-    of_class = held.select(F.col("class").alias("other_class"), "unit").distinct()
-    near = (meets.join(held.select("a", "unit"), "a").join(of_class, ["other_class", "unit"]).groupBy("a", "other_class", "size")
-            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= SIMILARITY * F.col("size") - 1e-6))
-    return facing.join(near.select("a", "other_class"), ["a", "other_class"], "left_semi")
-
-
-def _met(facing: DataFrame) -> DataFrame:
-    """Pairs of members that face each other's class: unit, class, other_class, a, b."""
-    other = facing.select("unit", F.col("class").alias("other_class"), F.col("other_class").alias("class"), F.col("a").alias("b"),
-                          F.col("size").alias("other_size"), F.col("most").alias("other_most"))
-    fits = (F.col("most") >= F.col("other_size")) & (F.col("other_most") >= F.col("size"))
-    return facing.where("class < other_class").join(other, ["unit", "class", "other_class"]).where(fits).select("unit", "class", "other_class", "a", "b")
-
-
 def _join_crowded(texts: DataFrame, class_of: DataFrame) -> DataFrame:
-    """`class_of` after all links between the classes of `texts` (doc_id, text, class)."""
+    """`class_of` after all links between the classes of `texts` (doc_id, text, class).
+
+    Of two classes that face each other, the members of the smaller one are compared with one text of
+    the larger. That often joins them. Otherwise it rules out most pairs: one minus the similarity is a
+    distance, so a text far from another cannot be near a third one that is close to it.
+    """
     facing = _facing(texts)
-    # one pair of each two classes is often enough to join them
-    first = facing.groupBy("unit", "class", "other_class").agg(F.min(F.struct("a", "size", "most")).alias("one")).select("unit", "class", "other_class", "one.*")
-    pairs = _met(first).groupBy("class", "other_class").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-    class_of = join_components(class_of, _verified(texts, pairs))
-    apart = with_component(with_component(facing, class_of, "class", "x"), class_of, "other_class", "y").where("x != y")
-    pairs = _met(_within_reach(texts, keep(apart.select(facing.columns), "near-facing"))).select("a", "b").distinct()
+    sides = keep(facing.groupBy("class", "other_class").agg(F.countDistinct("a").alias("n")), "near-sides")
+    others = sides.select(F.col("class").alias("other_class"), F.col("other_class").alias("class"), F.col("n").alias("other_n"))
+    fewer = sides.join(others, ["class", "other_class"]).where("n < other_n or (n = other_n and class < other_class)")
+    fewer = keep(facing.join(fewer.select("class", "other_class"), ["class", "other_class"], "left_semi"), "near-fewer")
+    middle = texts.groupBy("class").agg(F.min("doc_id").alias("b"))
+    other_middle = middle.select(F.col("class").alias("other_class"), "b")
+    away = keep(_compared(texts, fewer.select("a", "other_class").distinct().join(other_middle, "other_class").select("a", "b")), "near-away")
+    class_of = join_components(class_of, away.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+
+    apart = with_component(with_component(fewer, class_of, "class", "x"), class_of, "other_class", "y").where("x != y")
+    left = apart.join(other_middle, "other_class").join(away, ["a", "b"]).select(*fewer.columns, "similarity")
+    radius = _compared(texts, facing.select("a", "class").distinct().join(middle, "class").select("a", "b"))
+    right = facing.join(keep(radius, "near-radius").select("a", F.col("similarity").alias("other_similarity")), "a").select(
+        "unit", F.col("class").alias("other_class"), F.col("other_class").alias("class"), F.col("a").alias("b"),
+        F.col("size").alias("other_size"), F.col("most").alias("other_most"), "other_similarity")
+    fits = ((F.col("most") >= F.col("other_size")) & (F.col("other_most") >= F.col("size"))
+            & (F.col("other_similarity") - F.col("similarity") <= 1 - SIMILARITY + 1e-6))
+    pairs = keep(left.join(right, ["unit", "class", "other_class"]).where(fits).select("a", "b").distinct(), "near-pairs")
     return join_components(class_of, _verified(texts, pairs))
 
 

@@ -123,17 +123,20 @@ def test_crowded_classes_meet_as_a_whole(spark, monkeypatch):
     common, left, right = sentence(70, 150), sentence(71, 60), sentence(72, 60)
     edited = lambda text, k: " ".join(w if i != k else f"edit{k}" for i, w in enumerate(text.split()))
     apart = [(f"{edited(common, k)} {end}") for end in (left, right) for k in range(40)]
-    texts = spark.createDataFrame([(k, t, k // 40) for k, t in enumerate(apart)], "doc_id long, text string, class long")
-    nothing = connected_components(spark.createDataFrame([], "a long, b long"))
+    schema = "doc_id long, text string, class long"
+    classes = lambda of: spark.createDataFrame([(k, of(k)) for k in range(80) if of(k) != k], "node long, component long")
+    texts = spark.createDataFrame([(k, t, k // 40 * 40) for k, t in enumerate(apart)], schema)
     compared = []
-    verified = near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda docs, pairs: compared.append(pairs.count()) or verified(docs, pairs))
-    assert near_dedup._join_crowded(texts, nothing).count() == 0
-    assert sum(compared) <= 1
+    compare = near_dedup._compared
+    monkeypatch.setattr(near_dedup, "_compared", lambda docs, pairs: compared.append(pairs.count()) or compare(docs, pairs))
+    components = near_dedup._join_crowded(texts, classes(lambda k: k // 40 * 40)).collect()
+    assert {r.node: r.component for r in components} == {k: k // 40 * 40 for k in range(80) if k % 40}
+    assert sum(compared) <= 200
     compared.clear()
-    near = spark.createDataFrame([(k, f"{edited(common, k)} {left}", k % 2) for k in range(80)], "doc_id long, text string, class long")
-    assert {tuple(r) for r in near_dedup._join_crowded(near, nothing).collect()} == {(1, 0)}
-    assert sum(compared) <= 1
+    near = spark.createDataFrame([(k, f"{edited(common, k)} {left}", k % 2) for k in range(80)], schema)
+    components = near_dedup._join_crowded(near, classes(lambda k: k % 2)).collect()
+    assert {r.node: r.component for r in components} == {k: 0 for k in range(1, 80)}
+    assert sum(compared) <= 200
 
 
 def test_near_pairs_within_a_family_of_less_similar_texts(spark):

@@ -107,16 +107,43 @@ def workbook_headers(workbook_rows: DataFrame) -> DataFrame:
             .select(*FILE_KEYS, F.col("cells").alias("header")))
 
 
-def workbook_tables(workbook_rows: DataFrame) -> DataFrame:
+def workbook_tables(workbook_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Data rows of each workbook's chosen sheet (after the banner and header rows), with the
-    header cells attached."""
+    header cells and the columns named in `carry` attached."""
     d = _chosen_sheets(workbook_rows)
     headers = (d.where(F.col("row_no") == F.col("_header_row"))
                .select(*FILE_KEYS, F.col("cells").alias("header")))
     data = d.where(F.col("row_no") > F.col("_header_row"))
     return data.join(headers, list(FILE_KEYS), "left").select(
         "row_id", "profile", "source_id", "file_name", "member", "_member", "row_no",
-        F.col("cells").alias("fields"), "header")
+        F.col("cells").alias("fields"), "header", *carry)
+
+
+# Spreadsheets count days from 1899-12-30; the Unix epoch is this many days later.
+EPOCH_SERIAL = 25569
+
+
+def serial_to_epoch(serial) -> F.Column:
+    """Whole epoch seconds of a spreadsheet date (days, the fraction being the time of day), which is
+    first rounded to the millisecond."""
+    return (F.round((serial - EPOCH_SERIAL) * 86400000.0, 0) / 1000).try_cast("long")
+
+
+def typed_workbook_tables(workbook_rows: DataFrame, profile: Profile) -> DataFrame:
+    """`workbook_tables` for cells of (kind, text, number), where kind is 'text', 'number' or 'date'.
+
+    Text and numbers become text in the profile's notation. A date only has a meaning in the time
+    column, where it is kept as `_cell_ts`; elsewhere, and for other kinds and NaN, the cell is empty.
+    """
+    def as_text(cell):
+        number = F.when(~F.isnan(cell["number"]), F.replace(cell["number"].cast("string"), F.lit("."), F.lit(profile.decimal)))
+        return F.when(cell["kind"] == "text", cell["text"]).when(cell["kind"] == "number", number)
+
+    d = workbook_tables(workbook_rows.withColumns({"_typed": F.col("cells"), "cells": F.transform("cells", as_text)}), ["_typed"])
+    at = F.array_position(F.col("header"), F.lit(profile.time_column))
+    cell = F.when(at > 0, F.get(F.col("_typed"), (at - 1).cast("int")))
+    is_date = (cell["kind"] == "date") & ~F.isnan(cell["number"])
+    return d.withColumn("_cell_ts", F.when(is_date, serial_to_epoch(cell["number"]))).drop("_typed")
 
 
 def select_workbook_sheet(workbook_rows: DataFrame) -> DataFrame:
@@ -151,6 +178,26 @@ def solar_tables(solar_payloads: DataFrame) -> DataFrame:
                     F.array(F.lit("date"), F.lit("value")).alias("header"))
 
 
+def _json_path(*names: str) -> str:
+    return "$" + "".join(f"['{name}']" for name in names)
+
+
+def document_tables(documents: DataFrame, profile: Profile) -> DataFrame:
+    """Records of JSON documents (source_id, file_name, document) as data rows.
+
+    The records are the array at the profile's `record_path`, or the document itself if that is empty.
+    Columns are named by their path within a record, with dots between names. A document that isn't
+    valid JSON, or has no such array, has no rows.
+    """
+    columns = profile.columns()
+    records = F.try_variant_get(F.try_parse_json("document"), _json_path(*profile.record_path), "array<variant>")
+    d = documents.select("source_id", "file_name", F.posexplode(records).alias("row_no", "_record"))
+    fields = [F.try_variant_get("_record", _json_path(*name.split(".")), "string") for name in columns]
+    return d.select(F.lit(profile.name).alias("profile"), "source_id", "file_name", F.lit(None).cast("string").alias("member"),
+                    F.lit("").alias("_member"), "row_no", F.array(*fields).alias("fields"),
+                    F.array(*[F.lit(name) for name in columns]).alias("header"))
+
+
 def archive_member_channel(member) -> tuple[F.Column, F.Column]:
     """(channel, resolution) of an archive member from its base name; nulls when unmapped."""
     name = base_name(member)
@@ -175,6 +222,11 @@ def map_archive_members(export_lines: DataFrame) -> DataFrame:
 
 # ---- profile-driven preparation --------------------------------------------------------------
 
+def _named(name: str) -> F.Column:
+    """A bound column, whose name may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _cell(name: str) -> F.Column:
     """The field under header `name`, null when the file has no such column."""
     pos = F.array_position(F.col("header"), F.lit(name))
@@ -203,14 +255,20 @@ def bind_columns(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
 
 
 def parse_times(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Add `_time_missing`, `_ts` (UTC epoch seconds) and `_time_bad` (text that does not parse)."""
+    """Add `_time_missing`, `_ts` (UTC epoch seconds) and `_time_bad` (text that does not parse).
+
+    A time that the source already holds as one comes in `_cell_ts` and needs no parsing.
+    """
     text = F.col("_time_text")
     missing = is_missing_time(text)
     ts = F.lit(None).cast("long")
     for fmt in sorted({p.time_format for p in profiles}):
         users = sorted({p.source_profile for p in profiles if p.time_format == fmt})
         ts = F.when(F.col("profile").isin(*users), parse_epoch_seconds(text, fmt)).otherwise(ts)
-    return rows.withColumns({"_time_missing": missing, "_ts": F.when(~missing, ts)}).withColumn(
+    ts = F.when(~missing, ts)
+    if "_cell_ts" in rows.columns:
+        missing, ts = missing & F.col("_cell_ts").isNull(), F.coalesce(F.col("_cell_ts"), ts)
+    return rows.withColumns({"_time_missing": missing, "_ts": ts}).withColumn(
         "_time_bad", ~F.col("_time_missing") & F.col("_ts").isNull())
 
 
@@ -233,8 +291,8 @@ def route_outputs(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
         for o in p.outputs:
             keep = F.array_contains(F.col("_present"), F.lit(o.column))
             for f in o.filters:
-                keep = keep & regex_filter(F.col(f.column), f.pattern, f.equal)
-            value = parse_number(F.col(o.column), p.decimal, p.thousands)
+                keep = keep & regex_filter(_named(f.column), f.pattern, f.equal)
+            value = parse_number(_named(o.column), p.decimal, p.thousands)
             entries.append(F.struct(F.lit(p.name).alias("_out_profile"),
                                     F.lit(o.channel).alias("channel"),
                                     F.lit(o.resolution).alias("resolution"),
@@ -306,20 +364,23 @@ def archive_rows(export_lines: DataFrame) -> DataFrame:
                     channel.alias("channel"), resolution.alias("resolution"))
 
 
+def archive_times(export_lines: DataFrame) -> DataFrame:
+    """`archive_rows` of mapped members with `_ts`, `_time_missing` and `_time_bad`."""
+    d = archive_rows(export_lines).where(F.col("channel").isNotNull())
+    text = F.get(F.col("fields"), 0)
+    missing = is_missing_time(text)
+    d = d.withColumns({"_time_missing": missing,
+                       "_ts": F.when(~missing, parse_number(text).try_cast("long"))})
+    return d.withColumn("_time_bad", ~F.col("_time_missing") & F.col("_ts").isNull())
+
+
 def prepare_archive(export_lines: DataFrame) -> DataFrame:
     """Thermostat archive members to register series: ts = epoch truncated, value as written.
 
     Common rules apply per member: a missing time drops the row, an unparsable one rejects the
     member, and times outside the accepted range drop.
     """
-    d = archive_rows(export_lines).where(F.col("channel").isNotNull())
-    text = F.get(F.col("fields"), 0)
-    missing = is_missing_time(text)
-    num = F.trim(text).try_cast("double")
-    d = d.withColumns({"_time_missing": missing,
-                       "_ts": F.when(~missing, num.cast("long"))})
-    d = d.withColumn("_time_bad", ~F.col("_time_missing") & F.col("_ts").isNull())
-    d = usable_rows(d)
+    d = usable_rows(archive_times(export_lines))
     value = parse_number(F.get(F.col("fields"), 1))
     return d.select(F.lit("toon").alias("profile"), "source_id", "channel", "resolution",
                     F.col("_ts").alias("ts"), value.alias("value"))

@@ -14,20 +14,21 @@ DEFAULT_AS_OF = 1767225600
 
 
 def _whole_seconds(c) -> F.Column:
-    """Epoch seconds rounded to the nearest whole second, halves away from zero."""
-    return F.round(c, 0).cast("long")
+    """Epoch seconds rounded to the nearest whole second, halves away from zero; null beyond 64 bits."""
+    return F.round(c, 0).try_cast("long")
 
 
 def tag_canonical_rows(meter_readings: DataFrame) -> DataFrame:
     """Add `channel`, `resolution` (from the file name) and a quarantine `reason` per staged row.
 
-    reason is null for a usable row, else 'bad_file_name', 'null_time' or 'null_value' (the
-    first that applies). Names are parsed row by row, which needs no shuffle by file.
+    reason is null for a usable row, else 'bad_file_name', 'null_time', 'bad_time' (no whole number
+    of 64 bits, such as infinity) or 'null_value' (the first that applies). Names are parsed row by row, which needs no shuffle by file.
     """
     tagged = meter_readings.withColumns({"channel": channel_of("file_name"),
                                          "resolution": resolution_of("file_name")})
     reason = (F.when(F.col("channel").isNull(), F.lit("bad_file_name"))
               .when(F.col("field1").isNull() | F.isnan("field1"), F.lit("null_time"))
+              .when(_whole_seconds(F.col("field1")).isNull(), F.lit("bad_time"))
               .when(F.col("field2").isNull() | F.isnan("field2"), F.lit("null_value")))
     return tagged.withColumn("reason", reason)
 
@@ -122,6 +123,20 @@ def normalize_readings(meter_readings: DataFrame, sensors: DataFrame) -> DataFra
     return out.select("sensor_id", "resolution", "ts", "value", "load_seq")
 
 
+def add_earlier_supplier(normalized: DataFrame, earlier: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Normalized readings, with those of an earlier supplier where there are none.
+
+    `earlier` has source_id, channel, resolution, ts and value, in the sensor's own unit. Of several
+    earlier readings for one time the largest value counts.
+    """
+    keys = ["sensor_id", "resolution", "ts"]
+    old = (earlier.where(F.col("value").isNotNull() & ~F.isnan("value")).join(sensors, ["source_id", "channel"])
+           .select(*keys, F.round("value", 3).alias("value"), F.lit(None).cast("long").alias("load_seq"), F.lit(0).alias("_later")))
+    best = F.max(F.struct("_later", "value", "load_seq")).alias("_best")
+    return (normalized.withColumn("_later", F.lit(1)).unionByName(old).groupBy(*keys).agg(best)
+            .select(*keys, "_best.value", "_best.load_seq"))
+
+
 def stitch_resolutions(normalized: DataFrame, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Every high-resolution row, plus low-resolution rows strictly before the sensor's first
     high-resolution row (before `as_of` when it has none). Later gaps are not filled."""

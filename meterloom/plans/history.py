@@ -44,13 +44,15 @@ class ImportPlan:
 
     def __init__(self, meter_readings: DataFrame, sensor_config: DataFrame,
                  statistics: DataFrame, options: ImportOptions = ImportOptions(),
-                 materialize: bool = True):
+                 materialize: bool = True, earlier: DataFrame | None = None):
         self.options = options
         self.materialize = materialize
         self.sensors = R.configured_sensors(sensor_config,
                                             LEGACY_SETTINGS if options.legacy else None)
         self.settings = R.sensor_settings(self.sensors)
         self.normalized = R.normalize_readings(meter_readings, self.sensors)
+        if earlier is not None:
+            self.normalized = R.add_earlier_supplier(self.normalized, earlier, self.sensors)
         self.stitched = R.stitch_resolutions(self.normalized, options.as_of)
         self.statistics = statistics
         self.imported = R.trim_overlap(self.stitched, statistics)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.times import in_epoch_range, parse_epoch_seconds, utc_day
 from meterloom.operators import exports as X
-from meterloom.sources.profiles import PREPARE_ALL, PROFILES, Profile, add_tariff
+from meterloom.sources.profiles import PREPARE_ALL, PROFILES, Profile, add_tariff, profile_from_settings
 from meterloom.tables import read_table
 
 
@@ -88,12 +88,14 @@ class ExportTables:
         return out
 
     def rejected_time_files(self) -> DataFrame:
-        """Files dropped whole because a non-missing time does not parse."""
-        v = self.validate()
-        return v.where(F.col("status") == "rejected").select(
-            "profile", "source_id", "file_name",
-            F.concat(F.col("n_bad_time").cast("string"), F.lit(" unparsable times"))
-            .alias("reason"))
+        """Files dropped whole, or archives with a member dropped, because a time does not parse."""
+        keys = ["profile", "source_id", "file_name"]
+        bad = self.validate().where(F.col("status") == "rejected").select(*keys, "n_bad_time")
+        solar = PROFILES["solaredge"]
+        for rows in (X.parse_times(X.bind_columns(self.rows_for(solar), [solar]), [solar]),
+                     X.archive_times(self._with_extension(self.export_lines, PROFILES["toon"]))):
+            bad = bad.unionByName(rows.where("_time_bad").groupBy(*keys).agg(F.count(F.lit(1)).alias("n_bad_time")))
+        return bad.select(*keys, F.concat(F.col("n_bad_time").cast("string"), F.lit(" unparsable times")).alias("reason"))
 
     def validate(self) -> DataFrame:
         parts = []
@@ -211,3 +213,95 @@ def prepare_hook(spark: SparkSession, folder: str) -> DataFrame:
     profile = PROFILES["enphase_dual_tariff"]
     plain = Profile(**{**profile.__dict__, "derive": None, "name": "enphase_hook"})
     return X.prepare_rows(tables.rows_for(plain), plain, hook=add_tariff)
+
+
+TYPED_WORKBOOKS = ("eneco", "p1mon")
+
+
+def prepare_typed_workbooks(workbook_rows: DataFrame) -> DataFrame:
+    """Canonical series of workbooks whose cells are (kind, text, number)."""
+    out = None
+    for name in TYPED_WORKBOOKS:
+        profile = PROFILES[name]
+        rows = workbook_rows.where((F.col("profile") == name) & F.col("file_name").endswith(profile.extension))
+        part = X.prepare_rows(X.typed_workbook_tables(rows, profile), profile)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def workbook_date_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical series of the earlier suppliers' workbooks, whose times are dates or date text."""
+    return prepare_typed_workbooks(read_table(spark, folder, "typed_workbook_rows"))
+
+
+def prepare_documents(documents: DataFrame, settings: dict) -> DataFrame:
+    """Canonical series of JSON documents (source_id, file_name, document), laid out as `settings` say."""
+    profile = profile_from_settings(settings)
+    named = documents.where(F.col("file_name").endswith(profile.extension))
+    return X.prepare_rows(X.document_tables(named, profile), profile)
+
+
+def _problems(files: DataFrame, headers: DataFrame, rows: DataFrame, profile: Profile) -> DataFrame:
+    """Files of one profile that are rejected or lose outputs: the first reason that applies.
+
+    `files` are all files, `headers` and `rows` those read from files with the right extension.
+    """
+    keys = ["profile", "source_id", "file_name"]
+    bad = X.parse_times(X.bind_columns(rows, [profile]), [profile]).groupBy(*keys).agg(F.max("_time_bad").alias("_bad"))
+    d = files.distinct().join(headers.dropDuplicates(keys), keys, "left").join(bad, keys, "left")
+    has = lambda column: F.coalesce(F.array_contains("header", F.lit(column)), F.lit(False))
+    outputs = F.array(*[F.when(~has(o.column), F.lit(o.channel)) for o in profile.outputs])
+    lost = F.array_sort(F.array_distinct(F.array_compact(outputs)))
+    reason = (F.when(~F.col("file_name").endswith(profile.extension), F.lit("extension"))
+              .when(~has(profile.time_column) | F.coalesce("_bad", F.lit(False)), F.lit("bad_time"))
+              .when(F.size(lost) > 0, F.lit("missing_column")))
+    return (d.select(*keys, reason.alias("reason"), lost.alias("_lost")).where("reason is not null")
+            .select(*keys, "reason", F.when(F.col("reason") == "missing_column", F.col("_lost"))
+                    .otherwise(F.array().cast("array<string>")).alias("skipped_channels")))
+
+
+def typed_workbook_problems(workbook_rows: DataFrame) -> DataFrame:
+    """Rejected typed workbooks, and those that lack a value column."""
+    keys, out = ["profile", "source_id", "file_name"], None
+    for name in TYPED_WORKBOOKS:
+        profile = PROFILES[name]
+        mine = workbook_rows.where(F.col("profile") == name)
+        named = mine.where(F.col("file_name").endswith(profile.extension))
+        text = named.withColumn("cells", F.transform("cells", lambda c: F.when(c["kind"] == "text", c["text"])))
+        part = _problems(mine.select(*keys), X.workbook_headers(text).select(*keys, "header"), X.typed_workbook_tables(named, profile), profile)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def export_problems(tables: ExportTables) -> DataFrame:
+    """Every provider file that is rejected, or that loses outputs for lack of a column: profile,
+    source_id, file_name, reason ('extension', 'bad_time' or 'missing_column') and skipped_channels."""
+    keys, out = ["profile", "source_id", "file_name"], None
+    nothing = F.array().cast("array<string>")
+    for name in PREPARE_ALL:
+        profile = PROFILES[name]
+        if profile.layout == "solar":
+            files = tables.solar_payloads.select(F.lit(name).alias("profile"), "source_id", "file_name")
+        else:
+            table = tables.workbook_rows if profile.layout == "workbook" else tables.export_lines
+            mine = table.where(F.col("profile") == name)
+            files, named = mine.select(*keys), mine.where(F.col("file_name").endswith(profile.extension))
+        if profile.layout == "archive":
+            part = files.distinct().where(~F.col("file_name").endswith(profile.extension)).select(
+                *keys, F.lit("extension").alias("reason"), nothing.alias("skipped_channels"))
+        else:
+            if profile.layout == "solar":
+                headers = files.select(*keys, F.array(F.lit("date"), F.lit("value")).alias("header"))
+            elif profile.layout == "workbook":
+                headers = X.workbook_headers(named).select(*keys, "header")
+            else:
+                headers = X.split_lines(named, footer=False).where("is_header").select(*keys, F.col("fields").alias("header"))
+            part = _problems(files, headers, tables.rows_for(profile), profile)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def prepare_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected or incomplete provider file, typed workbooks included, with the reason."""
+    return export_problems(ExportTables.load(spark, folder)).unionByName(
+        typed_workbook_problems(read_table(spark, folder, "typed_workbook_rows")))

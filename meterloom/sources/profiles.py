@@ -42,7 +42,7 @@ class Output:
 @dataclass(frozen=True)
 class Profile:
     name: str
-    layout: str                      # 'text', 'workbook', 'solar' or 'archive'
+    layout: str                      # 'text', 'workbook', 'solar', 'archive' or 'json'
     extension: str
     time_column: str
     time_format: str
@@ -55,6 +55,7 @@ class Profile:
     sheet: str | None = None
     source: str | None = None        # rows of another profile's exports (same files)
     date_column: str | None = None   # separate date column, joined to time_column by a space
+    record_path: tuple[str, ...] = ()  # of JSON documents: names that lead to the array of records
     derive: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
     @property
@@ -69,6 +70,16 @@ class Profile:
         return list(dict.fromkeys(names))
 
 
+def profile_from_settings(settings: dict) -> Profile:
+    """A profile from a plain settings record, as it comes from a JSON file.
+
+    Keys are the fields of Profile; `outputs` is a list of records with the fields of Output, whose
+    `filters` are records with the fields of RowFilter.
+    """
+    outputs = tuple(Output(**{**o, "filters": tuple(RowFilter(**f) for f in o.get("filters", ()))}) for o in settings["outputs"])
+    return Profile(**{**settings, "outputs": outputs, "record_path": tuple(settings.get("record_path", ()))})
+
+
 # Columns a profile's `derive` step adds; filters may use them like export columns.
 DERIVED_COLUMNS = ("tariff",)
 
@@ -204,3 +215,6 @@ ARCHIVE_MEMBERS = {
         ("_10yrdays.csv", "low"),
     ],
 }
+
+# Profiles whose amounts are in Wh; the others deliver kWh and m³.
+IN_WATT_HOURS = ("enphase", "solaredge", "toon")

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterloom.functions.canonical import base_name
 from meterloom.functions.numbers import parse_number
@@ -101,7 +102,9 @@ def _chosen_sheets(workbook_rows: DataFrame) -> DataFrame:
 
 
 def workbook_headers(workbook_rows: DataFrame) -> DataFrame:
-    """The header cells of each workbook's chosen sheet."""
+    """The header cells of each workbook's chosen sheet, as text."""
+    if has_typed_cells(workbook_rows):
+        workbook_rows = workbook_rows.withColumn("cells", F.transform("cells", lambda c: F.when(c["kind"] == "text", c["text"])))
     d = _chosen_sheets(workbook_rows)
     return (d.where(F.col("row_no") == F.col("_header_row"))
             .select(*FILE_KEYS, F.col("cells").alias("header")))
@@ -129,6 +132,10 @@ def serial_to_epoch(serial) -> F.Column:
     return (F.round((serial - EPOCH_SERIAL) * 86400000.0, 0) / 1000).try_cast("long")
 
 
+def has_typed_cells(workbook_rows: DataFrame) -> bool:
+    return isinstance(workbook_rows.schema["cells"].dataType.elementType, StructType)
+
+
 def typed_workbook_tables(workbook_rows: DataFrame, profile: Profile) -> DataFrame:
     """`workbook_tables` for cells of (kind, text, number), where kind is 'text', 'number' or 'date'.
 
@@ -146,6 +153,11 @@ def typed_workbook_tables(workbook_rows: DataFrame, profile: Profile) -> DataFra
     return d.withColumn("_cell_ts", F.when(is_date, serial_to_epoch(cell["number"]))).drop("_typed")
 
 
+def bound_workbooks(workbook_rows: DataFrame, profile: Profile) -> DataFrame:
+    """One profile's workbooks as data rows, whichever kind of cells they have."""
+    return typed_workbook_tables(workbook_rows, profile) if has_typed_cells(workbook_rows) else workbook_tables(workbook_rows)
+
+
 def select_workbook_sheet(workbook_rows: DataFrame) -> DataFrame:
     """One row per data cell of the chosen sheet whose position has a header cell."""
     d = workbook_tables(workbook_rows)

@@ -10,6 +10,7 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom.operators import config as C
 from meterloom.operators import readings as R
@@ -67,8 +68,15 @@ def run_resolve_config(spark: SparkSession, folder: str, dest: str) -> None:
 
 
 def run_export_history(spark: SparkSession, folder: str, dest: str) -> None:
-    """Write each configured sensor's stored history as canonical `start_ts,state` files."""
-    sinks.write_sensor_history(Q.export_sensor_history(spark, folder), dest)
+    """Write each configured sensor's stored history as a canonical series, ready for another import.
+
+    A sensor that several series feed is written under the first of them.
+    """
+    series = (read_table(spark, folder, "sensor_config").where("sensor_id is not null")
+              .groupBy(F.col("sensor_id").alias("metadata_id")).agg(F.min(F.struct("source_id", "channel")).alias("of")))
+    history = Q.export_sensor_history(spark, folder).join(series, "metadata_id")
+    sinks.write_canonical_series(history.select("of.*", F.lit("high").alias("resolution"), F.col("start_ts").alias("ts"),
+                                                F.col("state").alias("value")), dest)
 
 
 def run_snapshot(spark: SparkSession, folder: str, dest: str) -> None:

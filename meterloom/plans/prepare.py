@@ -42,8 +42,8 @@ class ExportTables:
             rows = X.text_tables(self._with_extension(lines, profile),
                                  footer=profile.footer_lines > 0)
         elif profile.layout == "workbook":
-            rows = X.workbook_tables(self._with_extension(
-                self.workbook_rows.where(F.col("profile") == profile.source_profile), profile))
+            rows = X.bound_workbooks(self._with_extension(
+                self.workbook_rows.where(F.col("profile") == profile.source_profile), profile), profile)
         elif profile.layout == "solar":
             rows = X.solar_tables(self._with_extension(self.solar_payloads, profile))
         else:
@@ -119,7 +119,7 @@ def _validate_profile(tables: ExportTables, profile: Profile) -> DataFrame:
                    .select(*keys, F.col("fields").alias("header")))
     else:
         src = tables.workbook_rows.where(F.col("profile") == profile.name)
-        rows = X.workbook_tables(src)
+        rows = X.bound_workbooks(src, profile)
         headers = X.workbook_headers(src).select(*keys, "header")
     files = src.select(*keys).distinct()
     bound = X.parse_times(X.bind_columns(rows, [profile]), [profile])
@@ -267,8 +267,7 @@ def typed_workbook_problems(workbook_rows: DataFrame) -> DataFrame:
         profile = PROFILES[name]
         mine = workbook_rows.where(F.col("profile") == name)
         named = mine.where(F.col("file_name").endswith(profile.extension))
-        text = named.withColumn("cells", F.transform("cells", lambda c: F.when(c["kind"] == "text", c["text"])))
-        part = _problems(mine.select(*keys), X.workbook_headers(text).select(*keys, "header"), X.typed_workbook_tables(named, profile), profile)
+        part = _problems(mine.select(*keys), X.workbook_headers(named).select(*keys, "header"), X.typed_workbook_tables(named, profile), profile)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -1,14 +1,15 @@
 """Command line: `python -m meterloom <job> --tables DIR --out DIR`.
 
-Jobs: import, import-legacy, resolve-config, export-history, snapshot, prepare, ingest.
-`--tables` is a folder of <name>.parquet input tables.
+Jobs: import, import-legacy, import-files, import-supplier-switch, resolve-config, export-history,
+snapshot, prepare, ingest. `--tables` is a folder of <name>.parquet input tables; for import-files it is
+the folder of provider files, laid out as <profile>/<site>/<file>.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from meterloom.plans import jobs
+from meterloom.plans import file_import, jobs
 from meterloom.plans.prepare import ExportTables
 from meterloom.session import build_session
 from meterloom.tables import read_table
@@ -16,7 +17,7 @@ from meterloom.tables import read_table
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="meterloom")
-    parser.add_argument("job", choices=["import", "import-legacy", "resolve-config",
+    parser.add_argument("job", choices=["import", "import-legacy", "import-files", "import-supplier-switch", "resolve-config",
                                         "export-history", "snapshot", "prepare", "ingest"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
@@ -27,6 +28,10 @@ def main(argv=None) -> None:
     if args.job in ("import", "import-legacy"):
         print(jobs.run_import(spark, args.tables, args.out, legacy=args.job == "import-legacy",
                               as_of=args.as_of))
+    elif args.job == "import-files":
+        file_import.import_files(spark, args.tables, args.out)
+    elif args.job == "import-supplier-switch":
+        print(file_import.run_supplier_switch(spark, args.tables, args.out))
     elif args.job == "resolve-config":
         jobs.run_resolve_config(spark, args.tables, args.out)
     elif args.job == "export-history":

@@ -1,7 +1,7 @@
 """Command line: `python -m meterloom <job> --tables DIR --out DIR`.
 
-Jobs: import, import-legacy, import-files, import-supplier-switch, resolve-config, export-history,
-snapshot, prepare, ingest. `--tables` is a folder of <name>.parquet input tables; for import-files it is
+Jobs: import, import-legacy, import-files, import-supplier-switch, fill-outages, match-series,
+resolve-config, export-history, snapshot, prepare, ingest. `--tables` is a folder of <name>.parquet input tables; for import-files it is
 the folder of provider files, laid out as <profile>/<site>/<file>.
 """
 
@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import argparse
 
-from meterloom.plans import file_import, jobs
+from meterloom.plans import backfill, file_import, jobs
 from meterloom.plans.prepare import ExportTables
 from meterloom.session import build_session
-from meterloom.tables import read_table
+from meterloom.tables import read_statistics, read_table
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="meterloom")
-    parser.add_argument("job", choices=["import", "import-legacy", "import-files", "import-supplier-switch", "resolve-config",
+    parser.add_argument("job", choices=["import", "import-legacy", "import-files", "import-supplier-switch", "fill-outages",
+                                        "match-series", "resolve-config",
                                         "export-history", "snapshot", "prepare", "ingest"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
@@ -32,6 +33,11 @@ def main(argv=None) -> None:
         file_import.import_files(spark, args.tables, args.out)
     elif args.job == "import-supplier-switch":
         print(file_import.run_supplier_switch(spark, args.tables, args.out))
+    elif args.job == "fill-outages":
+        backfill.fill_outages(spark, read_table(spark, args.tables, "meter_readings"), read_table(spark, args.tables, "sensor_config"),
+                              read_statistics(spark, args.tables, "long_term_stats"), args.out)
+    elif args.job == "match-series":
+        backfill.match_series_by_values(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     elif args.job == "resolve-config":
         jobs.run_resolve_config(spark, args.tables, args.out)
     elif args.job == "export-history":

@@ -61,6 +61,25 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     return d.withColumns(cols).drop("_carry", _CHUNK)
 
 
+def with_nearest(df: DataFrame, keys: Sequence[str], order: str, column: str,
+                 span: float = DEFAULT_SPAN) -> DataFrame:
+    """Add `before_<column>` and `after_<column>`: its nearest non-null value on an earlier and on
+    a later row of the same series, null where there is none."""
+    keys = list(keys)
+    d = df.withColumn(_CHUNK, _chunk(order, span))
+    at = F.when(F.col(column).isNotNull(), F.col(order))
+    ends = d.groupBy(*keys, _CHUNK).agg(F.min_by(column, at).alias("_first"), F.max_by(column, at).alias("_last"))
+    by_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    carry = ends.select(*keys, _CHUNK, F.last("_last", True).over(by_chunk.rowsBetween(*earlier)).alias("_before"),
+                        F.first("_first", True).over(by_chunk.rowsBetween(*later)).alias("_after"))
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(order)
+    return d.join(carry, [*keys, _CHUNK], "inner").withColumns({
+        f"before_{column}": F.coalesce(F.last(column, True).over(w.rowsBetween(*earlier)), "_before"),
+        f"after_{column}": F.coalesce(F.first(column, True).over(w.rowsBetween(*later)), "_after"),
+    }).drop("_before", "_after", _CHUNK)
+
+
 def with_running_sums(df: DataFrame, keys: Sequence[str], order: str,
                       sums: dict[str, str], span: float = DEFAULT_SPAN, frame: str = "rows",
                       counts: dict[str, str] | None = None) -> DataFrame:

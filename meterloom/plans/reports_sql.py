@@ -259,3 +259,26 @@ FROM daily d JOIN (SELECT DISTINCT sensor_id, source_id, channel FROM sensor_con
 WHERE c.channel LIKE 'elec\_feed\_in%' ESCAPE '\' OR c.channel LIKE 'elec\_feed\_out%' ESCAPE '\'
 GROUP BY 1, 2
 """
+
+MATCH_SERIES_BY_VALUES_SQL = f"""
+WITH readings AS (SELECT source_id, channel, resolution, ts, value FROM ({DEDUP_READINGS_SQL})),
+states AS (SELECT DISTINCT metadata_id, start_ts, round(state, 3) AS state FROM long_term_stats
+           WHERE isfinite(state) AND round(state, 3) <> 0),
+common AS (SELECT source_id, channel, metadata_id, count(DISTINCT (resolution, ts)) AS n_common
+           FROM readings JOIN states ON ts = start_ts GROUP BY ALL),
+agree AS (SELECT source_id, channel, metadata_id, divisor, count(*) AS n_agree
+          FROM readings JOIN states ON ts = start_ts,
+               (SELECT unnest([1000000.0, 1000.0, 1.0, 0.001, 0.000001]::DOUBLE[]) AS divisor)
+          WHERE round(value / divisor, 3) = state GROUP BY ALL),
+fits AS (SELECT *, row_number() OVER (PARTITION BY source_id, channel
+                                      ORDER BY n_agree DESC, metadata_id) AS rn
+         FROM agree JOIN common USING (source_id, channel, metadata_id) WHERE 2 * n_agree > n_common),
+cfg AS (SELECT source_id, channel, min(sensor_id) AS configured_id FROM sensor_config GROUP BY ALL)
+SELECT source_id, channel, metadata_id AS sensor_id, divisor, coalesce(n_agree, 0) AS n_agree,
+       coalesce(n_common, 0) AS n_common, configured_id,
+       CASE WHEN metadata_id IS NULL THEN 'unmatched' WHEN configured_id IS NULL THEN 'new'
+            WHEN configured_id = metadata_id THEN 'confirmed' ELSE 'conflict' END AS status
+FROM (SELECT DISTINCT source_id, channel FROM readings)
+LEFT JOIN (SELECT * FROM fits WHERE rn = 1) USING (source_id, channel)
+LEFT JOIN cfg USING (source_id, channel)
+"""

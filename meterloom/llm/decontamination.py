@@ -28,6 +28,9 @@ from meterloom.llm.words import Words, hash_strings, mix, slices, split
 MAX_EDITS = 0.2
 RECALL = 0.99
 SAMPLED = 2
+# Walks are sampled at up to this many steps per item word. They move on every second step, so they are
+# then still inside the item; behind it, all items of one length would look alike.
+STEPS_PER_WORD = 1.5
 BLOCK_CHARS = 8 << 20
 MARKS = ".,;:!?\"'()[]*-"
 HITS = "doc_id long, item_id long, word_position long, edits int, similarity double"
@@ -58,7 +61,7 @@ def walk_keys(windows: np.ndarray, length: np.ndarray, walks: int) -> np.ndarray
     number = np.arange(walks, dtype=np.uint64)
     seeds = mix(number + np.uint64(11))
     draw = [(mix(seeds + np.uint64(k + 1)) >> np.uint64(11)).astype(np.float64) / 2.0**53 for k in range(SAMPLED)]
-    steps = [(length[:, None] * 3 * x).astype(np.int64) for x in draw]
+    steps = [(length[:, None] * STEPS_PER_WORD * x).astype(np.int64) for x in draw]
     row = np.arange(len(windows))[:, None]
     at = np.zeros((len(windows), walks), np.int64)
     keys = np.zeros(at.shape, np.uint64) + length[:, None].astype(np.uint64)

@@ -3,9 +3,11 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Masking them is not
 enough where other words point to the same person: a name that keeps company with one address
 reveals it. The corpus tells how strongly: for a term t in texts with a protected value e, the
-disclosure is PMI(t, e) / IC(e), the share of the value's information that the term carries. From
-the lower threshold on, every occurrence in a text with the value is to be generalised, from the
-upper one on removed.
+disclosure is PMI(t, e) / IC(e), the share of the value's information that the term carries. Where a
+text holds several telling terms, a reader starts from those nearest to a value: the k-th nearest is
+one of k candidates and tells log2(k) bits less. So ordinary rare words far from a value stay, and a
+name far from it counts where nothing else in its text tells. From the lower threshold on, every
+occurrence in a text with the value is to be generalised, from the upper one on removed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm.store import keep, read_documents
@@ -36,8 +38,8 @@ WORD = re.compile(r"[^\W\d_]+(?:['-][^\W\d_]+)*")
 UNSEEN_TEXTS = 2  # texts with a term but without the value that are assumed beyond those counted
 GENERALISE, REMOVE = 0.8, 0.9
 SIFT = 1 << 20
-FOUND = ("row long, doc_id long, spans array<struct<kind:string,start:int,end:int>>, entities array<long>, "
-         "words array<struct<term:string,start:int,end:int>>")
+FOUND = ("row long, doc_id long, digest long, spans array<struct<kind:string,start:int,end:int>>, entities array<long>, "
+         "words array<struct<term:string,start:int,end:int,distance:int>>")
 
 
 def luhn(digits: str) -> bool:
@@ -76,11 +78,12 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _company(text: str, spans: list[tuple[str, int, int]]) -> tuple[list[int], list[dict]]:
-    """Hashes of the distinct personal values of a text, and all words outside them."""
+    """Hashes of the distinct personal values of a text, and all words outside them with their distance to the nearest."""
     values = {text[a:b].lower() if kind == "email" else kind + NOT_DIGIT.sub("", text[a:b]) for kind, a, b in spans}
-    words, at = [], 0
-    for a, b in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
-        words += [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in WORD.finditer(text, at, max(at, a))]
+    words, at, far = [], 0, 2 * len(text)
+    for a, b in [*sorted((a, b) for _, a, b in spans), (far, far)]:
+        words += [{"term": m[0].lower(), "start": m.start(), "end": m.end(), "distance": min(a - m.end(), m.start() - at if at else far)}
+                  for m in WORD.finditer(text, at, min(len(text), max(at, a)))]
         at = max(at, b)
     return hash_strings(pa.array(sorted(values), pa.string())).view(np.int64).tolist(), words
 
@@ -96,11 +99,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_rows = [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in spans]
         place = [("start", pa.int32()), ("end", pa.int32())]
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.arange(first, first + batch.num_rows)), batch["doc_id"],
+            pa.array(np.arange(first, first + batch.num_rows)), batch["doc_id"], batch["digest"],
             pa.array(as_rows, pa.list_(pa.struct([("kind", pa.string()), *place]))),
             pa.array([e for e, _ in company], pa.list_(pa.int64())),
-            pa.array([w for _, w in company], pa.list_(pa.struct([("term", pa.string()), *place])))],
-            names=["row", "doc_id", "spans", "entities", "words"])
+            pa.array([w for _, w in company], pa.list_(pa.struct([("term", pa.string()), *place, ("distance", pa.int32())])))],
+            names=["row", "doc_id", "digest", "spans", "entities", "words"])
         first += batch.num_rows
 
 
@@ -143,7 +146,7 @@ def _further_copies(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
-    """Terms that reveal a protected value: entity, term, disclosure.
+    """Terms that reveal a protected value: entity, term, disclosure, information (the value's, in bits).
 
     `company` has doc_id, the entities of a text and its terms. Copies of a text count once.
     A term seen once may be commoner than it looks, so a few more texts with it are assumed: rare
@@ -154,41 +157,46 @@ def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
     held = company.select("doc_id", F.explode("entities").alias("entity"), "terms")
     pairs = keep(held.select("doc_id", "entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")), "privacy-pairs")
     if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
+        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"), F.lit(0.0).alias("information"))
     texts = _texts_per_term(docs, pairs.select("term").distinct())
     of_entity = held.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_texts"))
     total = docs.count()
     share = F.least(F.lit(1.0), F.col("together") / (F.col("texts") + UNSEEN_TEXTS))
     return (pairs.join(texts, "term").join(of_entity, "entity")
             .withColumn("information", -F.log2(F.col("entity_texts") / F.lit(total + 1)))
-            .select("entity", "term", (1 + F.log2(share) / F.col("information")).alias("disclosure"))
+            .select("entity", "term", (1 + F.log2(share) / F.col("information")).alias("disclosure"), "information")
             .where(F.col("disclosure") >= GENERALISE))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id and spans (kind, start, end), by kind, then start.
+    """Per document: doc_id, digest (of the text) and spans (kind, start, end), by kind, then start.
 
     Kinds are email, ip, card and phone, then `generalise` and `remove` for disclosing terms.
     Offsets count characters; ends are exclusive. Null and empty texts have no spans. Rows that
     repeat a doc_id are reported each time.
     """
-    found = keep(docs.select("doc_id", "text").mapInArrow(_scan, FOUND), "privacy-found")
+    found = keep(docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(_scan, FOUND), "privacy-found")
     holders = found.where(F.size("entities") > 0)
     terms = keep(disclosing_terms(docs, holders.select("doc_id", "entities", F.array_distinct("words.term").alias("terms"))), "privacy-terms")
     kind = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("kind")
     telling = (holders.select("row", F.explode("entities").alias("entity")).join(terms, "entity")
-               .groupBy("row", "term").agg(F.max("disclosure").alias("disclosure")))
-    added = (holders.select("row", F.inline("words")).join(telling, ["row", "term"])
+               .groupBy("row", "term").agg(F.max(F.struct("disclosure", "information")).alias("of")).select("row", "term", "of.*"))
+    words = holders.select("row", F.inline("words")).join(telling, ["row", "term"])
+    nearest = words.groupBy("row", "term", "disclosure", "information").agg(F.min("distance").alias("distance"))
+    candidates = F.rank().over(Window.partitionBy("row").orderBy("distance"))
+    marked = nearest.select("row", "term", (F.col("disclosure") - F.log2(candidates) / F.col("information")).alias("disclosure"))
+    added = (words.drop("disclosure").join(marked.where(F.col("disclosure") >= GENERALISE), ["row", "term"])
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(kind, "start", "end"))).alias("added")))
-    return found.select("row", "doc_id", "spans").join(added, "row", "left").select(
-        "doc_id", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
+    return found.select("row", "doc_id", "digest", "spans").join(added, "row", "left").select(
+        "doc_id", "digest", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
 
 
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Texts with personal data and disclosing terms masked: doc_id, text.
 
     Patterns become their kind in brackets, generalised terms `[term]`, removed terms nothing.
-    `found` comes from `find_personal_data`; texts without spans stay as they are.
+    `found` comes from `find_personal_data` on the same texts and is matched by text, so rows with a
+    repeated or missing doc_id are masked like any other; texts without spans stay as they are.
     """
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +214,8 @@ def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
                 out.append("".join([*parts, text[at:]]))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": pa.array(out, pa.string())})
 
-    return (docs.select("doc_id", "text").join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
+    spans = found.where(F.size("spans") > 0).select("digest", "spans").dropDuplicates(["digest"])
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).join(spans, "digest", "left")
             .mapInArrow(mask, "doc_id long, text string"))
 
 

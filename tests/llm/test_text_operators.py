@@ -153,6 +153,36 @@ def test_components_of_a_chain(spark):
     assert found == {**{k: 0 for k in range(1, 41)}, 101: 100, 102: 100}
 
 
+def test_walk_keys_select_and_miss_no_match():
+    """Against the edit distance from every item to every window, on texts with edited copies of items."""
+    random = np.random.default_rng(5)
+    items = [sentence(700 + k, int(random.integers(8, 40))) for k in range(40)]
+    texts = []
+    for k in range(200):
+        copy = items[k % 40].split()
+        for _ in range(int(random.integers(len(copy) // 4 + 1))):
+            at, kind = random.integers(len(copy)), random.integers(3)
+            copy[at:at + int(kind != 0)] = ["other"][:int(kind != 2)]
+        texts.append(" ".join([sentence(2000 + k, 20), *copy, sentence(3000 + k, 20)]))
+    index, split = decontamination.ItemIndex(list(range(40)), items), words.split(pa.array(texts, pa.large_string()), lower=False)
+    found = index.search(split)
+    got = set(zip(found["text"].tolist(), found["item"].tolist()))
+
+    symbols = decontamination._symbols(split)
+    start, end = np.arange(len(symbols)), split.offsets[1:][split.text_of_word()]
+    want, shared = set(), []
+    for item in range(40):
+        length, edits = np.full(len(start), index.length[item]), index.edits[item]
+        near = decontamination.edit_distances(np.repeat(index.windows[item:item + 1], len(start), 0), length,
+                                              decontamination._windows(symbols, start, length + edits, end)) <= edits
+        want |= {(int(t), item) for t in split.text_of_word()[near]}
+        keys = decontamination.walk_keys(decontamination._windows(symbols, start, length, end), length, index.walks)
+        elsewhere = split.text_of_word() % 40 != item
+        shared.append(np.isin(keys, index.keys[index.key_item == item]).any(axis=1)[elsewhere].mean())
+    assert got <= want and len(got) >= 0.95 * len(want) and len(want) > 100
+    assert np.mean(shared) < 0.05
+
+
 def test_edited_benchmark_passages_are_found(spark, docs, empty):
     items = [(k, sentence(900 + k, 30)) for k in range(20)] + [(77, None), (78, "")]
     texts = []
@@ -236,6 +266,30 @@ def test_name_beside_an_address_seen_once_is_masked(spark):
     assert masked[900] == masked[901] == f"{sentence(7, 9)} [term] [email] {sentence(8, 9)}"
 
 
+def test_names_are_masked_and_rare_words_are_not(spark):
+    """Every text has many words of its own; made-up people stand beside their addresses."""
+    own = lambda k: " ".join(f"{COLOURS[k % 15]}{COLOURS[n]}{'x' * (k // 15 % 15)}{'z' * (k // 225)}" for n in range(15))
+    name = lambda k: f"Q{COLOURS[k % 15]}{'o' * (k // 15 + 1)}"
+    plain = [(k, f"{sentence(k, 60)} {own(k)} {sentence(k + 5000, 60)}") for k in range(2000)]
+    people = [(k, f"{t} {own(k)} {sentence(k, 9)} {name(k)} made{k}@made.example {sentence(k + 9, 9)}") for k, t in plain[:60]]
+    both = spark.createDataFrame(people + plain[60:], "doc_id long, text string")
+    texts, named, other, words = dict(people), 0, 0, 0
+    for r in privacy.find_personal_data(both).where("doc_id < 60").collect():
+        terms = [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind in ("generalise", "remove")]
+        named += name(r.doc_id) in terms
+        other += len(set(terms) - {name(r.doc_id)})
+        words += len(texts[r.doc_id].split()) - 2
+    assert named >= 54 and other <= 0.01 * words
+
+
+def test_rows_are_masked_by_their_own_text(spark):
+    # made-up addresses; two rows share an id, one has none
+    rows = [(1, "to a@made.example"), (1, "b@made.example now"), (None, "or c@made.example"), (None, None)]
+    both = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = [r.text for r in privacy.sanitise(both, privacy.find_personal_data(both)).collect()]
+    assert len(masked) == 4 and not any("@" in x for x in masked) and sum("[email]" in x for x in masked) == 3
+
+
 def test_every_mention_of_a_revealing_name_is_masked(spark):
     # made-up person and address, far apart
     text = f"Quist {sentence(7, 40)} jq@made.example {sentence(8, 40)} quist"

@@ -153,23 +153,17 @@ def import_short_term(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the import would insert ('insert') or whose sum it would change ('update')."""
-    stats = read_statistics(spark, folder, "long_term_stats")
-    merged = merged_long_term(load_plan(spark, folder))
-    return dry_run(stats, merged)
+    """Rows the import would insert ('insert') or whose sum it would change ('update'); writes nothing."""
+    return dry_run(load_plan(spark, folder, materialize=False).repaired)
 
 
-def dry_run(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.select("metadata_id", "start_ts", F.col("state").alias("_old_state"),
-                        F.col("sum").alias("old_sum"), F.lit(True).alias("_existed"))
-    new = after.select("metadata_id", "start_ts", "state", F.col("sum").alias("new_sum"))
-    d = new.join(old, ["metadata_id", "start_ts"], "left")
-    action = (F.when(F.col("_existed").isNull(), F.lit("insert"))
+def dry_run(repaired: DataFrame) -> DataFrame:
+    """The changes that merging a repaired timeline makes, told by the timeline alone."""
+    action = (F.when(~F.col("is_stored"), F.lit("insert"))
               .when(~F.col("old_sum").eqNullSafe(F.col("new_sum")), F.lit("update")))
-    state = F.when(F.col("_existed").isNull(), F.col("state")).otherwise(F.col("_old_state"))
-    return (d.withColumn("action", action).where(F.col("action").isNotNull())
-            .select("metadata_id", "start_ts", "action", state.alias("state"), "old_sum",
-                    "new_sum"))
+    return (repaired.where(~F.col("is_baseline")).withColumn("action", action).where(F.col("action").isNotNull())
+            .select(F.col("sensor_id").alias("metadata_id"), F.col("ts").alias("start_ts"), "action",
+                    F.col("value").alias("state"), "old_sum", "new_sum"))
 
 
 def configured_sensor_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from meterloom.plans import history as H
@@ -32,3 +34,10 @@ def test_matches_check_sql(spark, small_dir, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES[:7], ids=[c[0] for c in CASES[:7]])
 def test_matches_check_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_preview_writes_nothing(spark, small_dir):
+    root = spark.sparkContext.getCheckpointDir()
+    before = sorted(os.walk(root.removeprefix("file:")))
+    assert H.import_dry_run(spark, small_dir).count() > 0
+    assert sorted(os.walk(root.removeprefix("file:"))) == before

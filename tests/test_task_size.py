@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators import ordered
 from meterloom.operators.reports import duplicate_reading_report
+from meterloom.operators.timeline import PASSTHROUGH, repair_timeline
 
 
 @pytest.fixture()
@@ -26,3 +27,15 @@ def test_duplicate_report(spark, ten_rows):
     report = duplicate_reading_report(readings)
     assert [", 40)" in line for line in dealt_out(report)] == [True]
     assert report.first()[3:] == (400, 390, 0, 10)
+
+
+def test_timeline(spark, ten_rows):
+    day = 86400.0
+    rows = spark.range(400).select(
+        F.lit(1).alias("sensor_id"), (F.col("id") * day).alias("ts"), F.col("id").cast("double").alias("value"), F.lit(None).cast("double").alias("old_sum"),
+        F.lit(False).alias("is_stored"), *[F.lit(None).cast("double").alias(c) for c in PASSTHROUGH],
+        F.lit(25.0).alias("cutoff_new_meter"), F.lit(1000.0).alias("cutoff_invalid_value"))
+    repaired = repair_timeline(rows)
+    # one exchange of the rows for the totals of the chunks, one for the rows themselves
+    assert [", 40)" in line for line in dealt_out(repaired)] == [True, True]
+    assert [r.new_sum for r in repaired.orderBy("ts").collect()] == [None, *map(float, range(1, 400))]

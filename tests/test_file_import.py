@@ -6,6 +6,7 @@ import io
 import os
 import zipfile
 from datetime import datetime, timezone
+from pathlib import Path
 
 from meterloom.operators import readings as R
 from meterloom.plans import file_import, jobs, reports
@@ -128,3 +129,20 @@ def test_successor_continues_the_old_total(spark, scratch):
     got = file_import.transfer_history(spark, old, new, replaced, scratch).orderBy("start_ts").collect()
     assert [(r.metadata_id, r.start_ts / 3600, r.state) for r in got] == [(2, 2, 103.0), (2, 3, 104.0), (2, 4, 106.0)]
     assert [r.sum for r in got] == sorted(r.sum for r in got)
+
+
+def test_provider_files_and_series_are_opened_once(spark, scratch):
+    folder = Path(scratch, "in", "engie", "site")
+    folder.mkdir(parents=True)
+    (folder / "usage.csv").write_text("Datum,Type,Piek,Verbruik\n2025-11-18T01:00:00+01:00,Elektriciteit,true,2.5\n")
+    tables, _ = file_import.read_provider_files(spark, f"{scratch}/in")
+    assert [r.line_no for r in tables.export_lines.orderBy("line_no").collect()] == [1, 2]
+    assert not any(scratch in name for name in tables.export_lines.inputFiles())
+
+    # series written later join those that are there already
+    for site, values in (("a", [1.0]), ("b", [2.0]), ("a", [3.0, 4.0])):
+        readings = spark.createDataFrame([(site, "gas", "high", k, v) for k, v in enumerate(values)],
+                                         "source_id string, channel string, resolution string, ts long, value double")
+        staged = file_import.reread_series(readings, f"{scratch}/series")
+    assert sorted((r.source_id, r.field1, r.field2) for r in staged.collect()) == [("a", 0.0, 3.0), ("a", 1.0, 4.0), ("b", 0.0, 2.0)]
+    assert not any(scratch in name for name in staged.inputFiles())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.operators import ordered
+from meterloom.operators.readings import normalize_readings
 from meterloom.operators.reports import duplicate_reading_report
 from meterloom.operators.timeline import PASSTHROUGH, repair_timeline
 
@@ -39,3 +40,12 @@ def test_timeline(spark, ten_rows):
     # one exchange of the rows for the totals of the chunks, one for the rows themselves
     assert [", 40)" in line for line in dealt_out(repaired)] == [True, True]
     assert [r.new_sum for r in repaired.orderBy("ts").collect()] == [None, *map(float, range(1, 400))]
+
+
+def test_normalized_readings(spark, ten_rows):
+    readings = spark.range(400).select(F.lit("site").alias("source_id"), F.lit("gas_high_resolution.csv").alias("file_name"), F.col("id").alias("load_seq"),
+                                       (F.col("id") % 390).cast("double").alias("field1"), F.col("id").cast("double").alias("field2"))
+    sensors = spark.createDataFrame([("site", "gas", 1, 1.0)], "source_id string, channel string, sensor_id long, correction double")
+    normalized = normalize_readings(readings, sensors)
+    assert [", 40)" in line for line in dealt_out(normalized)] == [True]
+    assert sorted(r.value for r in normalized.collect()) == [*map(float, range(10, 400))]

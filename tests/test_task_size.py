@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.operators import ordered
 from meterloom.operators.readings import normalize_readings
 from meterloom.operators.reports import duplicate_reading_report
+from meterloom.operators.snapshots import diff_snapshots
 from meterloom.operators.timeline import PASSTHROUGH, repair_timeline
 
 
@@ -49,3 +50,13 @@ def test_normalized_readings(spark, ten_rows):
     normalized = normalize_readings(readings, sensors)
     assert [", 40)" in line for line in dealt_out(normalized)] == [True]
     assert sorted(r.value for r in normalized.collect()) == [*map(float, range(10, 400))]
+
+
+def test_compared_snapshots(spark, ten_rows):
+    old = spark.range(200).select(
+        F.lit("long").alias("table_name"), F.col("id").alias("metadata_id"), F.lit(3600.0).alias("start_ts"), F.lit(None).cast("double").alias("created_ts"),
+        F.lit(1.0).alias("state"), F.lit(0.0).alias("sum"))
+    new = old.withColumn("sum", F.when(F.col("metadata_id") == 7, 2.0).otherwise(-F.col("sum")))
+    changed = diff_snapshots(old.unionByName(old.limit(5)), new, 400)
+    assert [", 40)" in line for line in dealt_out(changed)] == [True]
+    assert sorted((r.side, r.metadata_id, r.sum) for r in changed.collect()) == [("new", 7, 2.0), ("old", 7, 0.0)]

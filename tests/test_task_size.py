@@ -9,7 +9,8 @@ from meterloom.operators import ordered
 from meterloom.operators.readings import normalize_readings
 from meterloom.operators.reports import duplicate_reading_report
 from meterloom.operators.snapshots import diff_snapshots
-from meterloom.operators.timeline import PASSTHROUGH, repair_timeline
+from meterloom.operators.timeline import PASSTHROUGH, repair_timeline, short_term_offsets
+from meterloom.plans.history import plan_import
 
 
 @pytest.fixture()
@@ -60,3 +61,36 @@ def test_compared_snapshots(spark, ten_rows):
     changed = diff_snapshots(old.unionByName(old.limit(5)), new, 400)
     assert [", 40)" in line for line in dealt_out(changed)] == [True]
     assert sorted((r.side, r.metadata_id, r.sum) for r in changed.collect()) == [("new", 7, 2.0), ("old", 7, 0.0)]
+
+
+@pytest.mark.parametrize("sent, join", [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
+def test_readings_are_not_sorted_to_meet_their_sensor(spark, monkeypatch, sent, join):
+    monkeypatch.setattr(ordered, "ROWS_TO_ALL", sent, raising=False)
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a great many sensors
+    try:
+        readings = spark.range(400).select(
+            F.lit("site").alias("source_id"), F.concat(F.lit("gas_"), F.col("id") % 3, F.when(F.col("id") < 300, F.lit("_high")).otherwise(F.lit("_low")),
+                                                       F.lit("_resolution.csv")).alias("file_name"),
+            F.lit(1).alias("load_seq"), (500 - F.col("id")).cast("double").alias("field1"), F.col("id").cast("double").alias("field2"))
+        config = spark.createDataFrame([("site", f"gas_{k}", k, 1.0, 25.0, 1000.0) for k in range(3)], "source_id string, channel string, sensor_id long, "
+                                       "correction double, cutoff_new_meter double, cutoff_invalid_value double")
+        statistics = spark.createDataFrame([(1, k, 490.0, 490.0, 1.0, 1.0) for k in range(2)],
+                                           "id long, metadata_id long, start_ts double, created_ts double, state double, sum double")
+        plan = plan_import(readings, config, statistics, materialize=False)
+        text = plan.imported._jdf.queryExecution().executedPlan().toString()
+        assert text.count(join) >= 3 and "SortMergeJoin" not in text
+        times = sorted((r.sensor_id, r.ts) for r in plan.imported.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # ids below 300 are fine readings, later ones coarse and older; two sensors have history from 490 on
+    assert times == sorted((k % 3, 500 - k) for k in range(400) if k % 3 == 2 or 500 - k < 490)
+
+
+def test_short_term_offsets(spark, ten_rows):
+    rows = spark.range(400).select(F.lit(1).alias("sensor_id"), (F.col("id") + 0.5).alias("ts"), (F.col("id") * 2.0).alias("new_sum"), F.lit(False).alias("is_baseline"))
+    short = spark.range(200).select(F.lit(1).alias("metadata_id"), (F.col("id") + 0.5).alias("start_ts"), F.lit(8.0).alias("sum"))
+    offsets = short_term_offsets(rows, short)
+    assert [", 60)" in line for line in dealt_out(offsets)] == [True]
+    assert [tuple(r) for r in offsets.collect()] == [(1, 199.5, 390.0)]

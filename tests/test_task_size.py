@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators import ordered
 from meterloom.operators.readings import normalize_readings
-from meterloom.operators.reports import duplicate_reading_report
+from meterloom.operators.reports import duplicate_reading_report, monthly_usage_by_channel
 from meterloom.operators.snapshots import diff_snapshots
 from meterloom.operators.timeline import PASSTHROUGH, repair_timeline, short_term_offsets
 from meterloom.plans.history import plan_import
@@ -94,3 +94,14 @@ def test_short_term_offsets(spark, ten_rows):
     offsets = short_term_offsets(rows, short)
     assert [", 60)" in line for line in dealt_out(offsets)] == [True]
     assert [tuple(r) for r in offsets.collect()] == [(1, 199.5, 390.0)]
+
+
+@pytest.mark.parametrize("sent, join", [(1, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_daily_usage_is_not_sorted_to_meet_its_channel(spark, monkeypatch, sent, join):
+    monkeypatch.setattr(ordered, "ROWS_TO_ALL", sent, raising=False)
+    daily = spark.range(200).select((F.col("id") % 1 + 1).alias("sensor_id"), F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int")).alias("day"), F.lit(1.0).alias("usage"))
+    config = spark.createDataFrame([(1, "gas")], "sensor_id long, channel string")
+    monthly = monthly_usage_by_channel(daily.repartition(2), config)
+    text = monthly._jdf.queryExecution().executedPlan().toString()
+    assert join in text and "SortMergeJoin" not in text
+    assert monthly.where("month = '2025-02-01'").first()[2:] == (28.0, 1)

@@ -44,6 +44,18 @@ def test_timeline(spark, ten_rows):
     assert [r.new_sum for r in repaired.orderBy("ts").collect()] == [None, *map(float, range(1, 400))]
 
 
+def test_many_parts_take_two_exchanges(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1)
+    rows = spark.range(250).select((F.col("id") % 50).alias("sensor_id"), F.col("id").alias("ts"), F.lit(1.0).alias("value"))
+    dealt = ordered.spread(rows, 250, "sensor_id", "ts")
+    # a task that deals out to more than 200 parts would hold all rows of its scan in memory
+    assert [line[line.index(", REPARTITION") - 5:line.index(", REPARTITION")] for line in dealt_out(dealt)] == [" 400)", " 200)"]
+    assert dealt.columns == rows.columns and sorted(dealt.collect()) == sorted(rows.collect())
+    # a grouping by the same keys needs no further exchange, and columns that it does not need are not dealt out
+    plan = dealt.groupBy("sensor_id", "ts").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "value" not in plan
+
+
 def test_normalized_readings(spark, ten_rows):
     readings = spark.range(400).select(F.lit("site").alias("source_id"), F.lit("gas_high_resolution.csv").alias("file_name"), F.col("id").alias("load_seq"),
                                        (F.col("id") % 390).cast("double").alias("field1"), F.col("id").cast("double").alias("field2"))
